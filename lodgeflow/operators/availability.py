@@ -26,29 +26,35 @@ from lodgeflow.operators.parse import (
 from lodgeflow.operators.routing import POSITION
 
 KEY = ["dcx_id", "seq_nb"]
+Scope = tuple[str, ...] | list[str]
 SINGLE_RQ_CLASS = "isSingleRQ"
 MULTI_RQ_CLASS = "isNotSingleRQ"
 
 
-def classified_requests(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
+def classified_requests(parsed: DataFrame, dedupe: bool = True, scope: Scope = ()) -> DataFrame:
     """One row per request line position: its fields and ``is_single``.
 
     ``dedupe=False`` skips the position shuffle for input whose rows are known
-    to be distinct positions, such as lines read from files.
+    to be distinct positions, such as lines read from files.  ``scope`` names
+    columns (such as a log day) that partition every table into independent parts.
     """
-    rows = parsed.where(F.col("is_request")).select(*POSITION, "is_single", *REQUEST_COLUMNS)
+    rows = parsed.where(F.col("is_request")).select(
+        *scope, *POSITION, "is_single", *REQUEST_COLUMNS
+    )
     return rows.dropDuplicates(POSITION) if dedupe else rows
 
 
-def request_table(classified: DataFrame, single: bool) -> DataFrame:
+def request_table(classified: DataFrame, single: bool, scope: Scope = ()) -> DataFrame:
     label = SINGLE_RQ_CLASS if single else MULTI_RQ_CLASS
     cond = F.col("is_single") if single else ~F.col("is_single")
-    return classified.where(cond).select(*REQUEST_COLUMNS, F.lit(label).alias("request_class"))
+    return classified.where(cond).select(
+        *scope, *REQUEST_COLUMNS, F.lit(label).alias("request_class")
+    )
 
 
-def single_request_keys(parsed: DataFrame) -> DataFrame:
+def single_request_keys(parsed: DataFrame, scope: Scope = ()) -> DataFrame:
     """Distinct (dcx_id, seq_nb) of single-hotel request lines; miss values are keys too."""
-    return parsed.where(F.col("is_single")).select(*KEY).distinct()
+    return parsed.where(F.col("is_single")).select(*scope, *KEY).distinct()
 
 
 def response_classes(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -69,38 +75,44 @@ def response_classes(parsed: DataFrame, keys: DataFrame | None = None) -> DataFr
     )
 
 
-def room_offer_rows(parsed: DataFrame) -> DataFrame:
+def room_offer_rows(parsed: DataFrame, scope: Scope = ()) -> DataFrame:
     """Distinct room offers of every response passing the room gate, before the key test."""
     line_cols = [c for c in ROOM_OFFER_COLUMNS if c not in ("booking_code", "room_type",
                                                              "room_type_code", "rate_code")]
     return (
         parsed.where(F.col("room_gate"))
-        .select(*line_cols, F.inline("rooms"))
-        .select(*ROOM_OFFER_COLUMNS)
+        .select(*scope, *line_cols, F.inline("rooms"))
+        .select(*scope, *ROOM_OFFER_COLUMNS)
         .distinct()
     )
 
 
-def hotel_offer_rows(parsed: DataFrame) -> DataFrame:
+def hotel_offer_rows(parsed: DataFrame, scope: Scope = ()) -> DataFrame:
     """Distinct hotel offers of every response passing the hotel gate, before the key test."""
     line_cols = [c for c in HOTEL_OFFER_COLUMNS if c not in ("city_code", "property_id",
                                                               "chain_code")]
     return (
         parsed.where(F.col("hotel_gate"))
-        .select(*line_cols, F.inline("hotels"))
-        .select(*HOTEL_OFFER_COLUMNS)
+        .select(*scope, *line_cols, F.inline("hotels"))
+        .select(*scope, *HOTEL_OFFER_COLUMNS)
         .distinct()
     )
 
 
-def single_avail_responses_table(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    keys = single_request_keys(parsed) if keys is None else keys
-    return room_offer_rows(parsed).join(keys, KEY, "left_semi").select(*ROOM_OFFER_COLUMNS)
+def single_avail_responses_table(parsed: DataFrame, keys: DataFrame | None = None,
+                                 scope: Scope = ()) -> DataFrame:
+    keys = single_request_keys(parsed, scope) if keys is None else keys
+    return room_offer_rows(parsed, scope).join(keys, [*scope, *KEY], "left_semi").select(
+        *scope, *ROOM_OFFER_COLUMNS
+    )
 
 
-def multi_avail_responses_table(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    keys = single_request_keys(parsed) if keys is None else keys
-    return hotel_offer_rows(parsed).join(keys, KEY, "left_anti").select(*HOTEL_OFFER_COLUMNS)
+def multi_avail_responses_table(parsed: DataFrame, keys: DataFrame | None = None,
+                                scope: Scope = ()) -> DataFrame:
+    keys = single_request_keys(parsed, scope) if keys is None else keys
+    return hotel_offer_rows(parsed, scope).join(keys, [*scope, *KEY], "left_anti").select(
+        *scope, *HOTEL_OFFER_COLUMNS
+    )
 
 
 def room_fragments(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -153,13 +165,14 @@ def rooms_per_response(parsed: DataFrame, keys: DataFrame | None = None) -> Data
     )
 
 
-def availability_tables(parsed: DataFrame, dedupe: bool = True) -> dict[str, DataFrame]:
+def availability_tables(parsed: DataFrame, dedupe: bool = True,
+                        scope: Scope = ()) -> dict[str, DataFrame]:
     """The four availability tables of parsed log rows, keyed by their folder names."""
-    classified = classified_requests(parsed, dedupe)
-    keys = single_request_keys(parsed)
+    classified = classified_requests(parsed, dedupe, scope)
+    keys = single_request_keys(parsed, scope)
     return {
-        "singleAvailRQ": request_table(classified, single=True),
-        "multiAvailRQ": request_table(classified, single=False),
-        "singleAvailRS": single_avail_responses_table(parsed, keys),
-        "multiSingleRS": multi_avail_responses_table(parsed, keys),
+        "singleAvailRQ": request_table(classified, True, scope),
+        "multiAvailRQ": request_table(classified, False, scope),
+        "singleAvailRS": single_avail_responses_table(parsed, keys, scope),
+        "multiSingleRS": multi_avail_responses_table(parsed, keys, scope),
     }

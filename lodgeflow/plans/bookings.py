@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeflow.operators import bookings as B
 from lodgeflow.plans.availability import parsed
 from lodgeflow.sources import tables
+from lodgeflow.sources.scratch import scratch_dir
 
 
 def booking_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,8 +22,15 @@ def sell_records(spark: SparkSession, folder: str) -> DataFrame:
     return B.sell_records(booking_records(spark, folder))
 
 
-def blob_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return B.blob_quarantine(tables.booking_blobs(spark, folder))
+def blob_quarantine(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Write the unreadable booking-file lines to a quarantine table and return it.
+
+    Good lines are left to ``booking_records``.  ``quarantine`` defaults to a
+    new folder under the checkpoint root.
+    """
+    target = quarantine or scratch_dir(spark, "blob-quarantine")
+    B.blob_quarantine(tables.booking_blobs(spark, folder)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def reservations(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,5 +49,6 @@ def transactions_by_property(spark: SparkSession, folder: str) -> DataFrame:
     return B.transactions_by_property(booking_records(spark, folder))
 
 
-def booking_status(spark: SparkSession, folder: str) -> DataFrame:
+def booking_status_of_all_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The booking status table computed in one pass over every booking line."""
     return B.booking_status(booking_records(spark, folder))

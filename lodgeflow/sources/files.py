@@ -23,21 +23,23 @@ def _file_name() -> Column:
     return F.element_at(F.split(F.input_file_name(), "/"), -1)
 
 
-def scan_gzip_logs(spark: SparkSession, folder_or_glob: str) -> DataFrame:
-    """Every line of every ``*.gz`` file of a log folder as (log_file, line_no, line).
+def scan_gzip_logs(spark: SparkSession, folder_or_glob: str | list[str]) -> DataFrame:
+    """Every line of every ``*.gz`` file of a log folder (or of the listed files)
+    as (log_file, line_no, line).
 
     Each physical line is its own position: ``line_no`` is a unique row id, not
     the line's place in its file.
     """
-    return spark.read.text(log_glob(folder_or_glob)).select(
+    paths = folder_or_glob if isinstance(folder_or_glob, list) else log_glob(folder_or_glob)
+    return spark.read.text(paths).select(
         _file_name().alias("log_file"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
 
 
-def scan_booking_file(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a booking file (a path or glob) as (blob_file, line_no, line)."""
+def scan_booking_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every line of a booking file (a path, glob or list of files) as (blob_file, line_no, line)."""
     return spark.read.text(path).select(
         _file_name().alias("blob_file"),
         F.monotonically_increasing_id().alias("line_no"),
@@ -51,10 +53,14 @@ def render_delimited(df: DataFrame, columns: list[str] | None = None) -> DataFra
     Nothing is quoted or trimmed, so a comma inside a value shifts the fields.
     """
     columns = list(df.columns) if columns is None else columns
-    return df.select(
-        F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns])
-        .alias("line")
-    )
+    return df.select(delimited_line(columns))
+
+
+def delimited_line(columns: list[str]) -> Column:
+    """Values of ``columns`` joined by ``,``, null written as ``null``, as column ``line``."""
+    return F.concat_ws(
+        ",", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns]
+    ).alias("line")
 
 
 def write_delimited(df: DataFrame, path: str, single_file: bool = True) -> None:
