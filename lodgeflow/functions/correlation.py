@@ -25,8 +25,12 @@ from lodgeflow.functions import fields as FS
 from lodgeflow.functions.text import count_matches
 
 
-def _parts(text: Column) -> dict[str, Column]:
-    tag = F.regexp_substr(text, F.lit(FS.PFX_TAG))
+def pfx_tag(text: Column) -> Column:
+    """The first correlation tag of the text, or null."""
+    return F.regexp_substr(text, F.lit(FS.PFX_TAG))
+
+
+def _parts(tag: Column) -> dict[str, Column]:
     # The body is the tag without "[PFX:", the one whitespace character after it
     # and the closing bracket; it holds no whitespace, so it is already trimmed.
     body = F.regexp_extract(tag, FS.PFX_BODY, 1)
@@ -34,9 +38,14 @@ def _parts(text: Column) -> dict[str, Column]:
     return {"tag": tag, "body": body, "colons": colons}
 
 
-def correlation_columns(text: Column, with_tag: bool = False) -> list[Column]:
-    """Columns ``dcx_id`` and ``seq_nb``; with ``with_tag`` also the tag, colons and info."""
-    p = _parts(text)
+def correlation_columns(text: Column, with_tag: bool = False, tag: Column | None = None) -> list[Column]:
+    """Columns ``dcx_id`` and ``seq_nb``; with ``with_tag`` also the tag, colons and info.
+
+    ``tag`` may pass the line's tag computed once beforehand (see ``pfx_tag``).
+    Both key columns are never null, which keeps the optimizer from copying
+    their expressions into inferred null filters.
+    """
+    p = _parts(pfx_tag(text) if tag is None else tag)
     colons, body = p["colons"], p["body"]
 
     def part(n: int) -> Column:
@@ -54,7 +63,10 @@ def correlation_columns(text: Column, with_tag: bool = False) -> list[Column]:
         .otherwise(F.lit(FS.ODD_TAG))
     )
     seq_nb = F.when(colons == 3, part(3)).otherwise(F.lit(FS.NO_SEQ_NB))
-    cols = [dcx_id.alias("dcx_id"), seq_nb.alias("seq_nb")]
+    cols = [
+        F.coalesce(dcx_id, F.lit("")).alias("dcx_id"),
+        F.coalesce(seq_nb, F.lit("")).alias("seq_nb"),
+    ]
     if with_tag:
         cols = [
             F.coalesce(p["tag"], F.lit(FS.NO_TAG)).alias("pfx_tag"),

@@ -76,12 +76,18 @@ def response_classes(parsed: DataFrame, keys: DataFrame | None = None) -> DataFr
 
 
 def room_offer_rows(parsed: DataFrame, scope: Scope = ()) -> DataFrame:
-    """Distinct room offers of every response passing the room gate, before the key test."""
+    """Distinct room offers of every response passing the room gate, before the key test.
+
+    The outer generator plus a filter on its output keeps the optimizer from
+    copying the whole fragment parse into an inferred filter below the parse;
+    fragment fields are never null, so the filter only drops the outer rows.
+    """
     line_cols = [c for c in ROOM_OFFER_COLUMNS if c not in ("booking_code", "room_type",
                                                              "room_type_code", "rate_code")]
     return (
         parsed.where(F.col("room_gate"))
-        .select(*scope, *line_cols, F.inline("rooms"))
+        .select(*scope, *line_cols, F.inline_outer("rooms"))
+        .where(F.col("booking_code").isNotNull())
         .select(*scope, *ROOM_OFFER_COLUMNS)
         .distinct()
     )
@@ -93,7 +99,8 @@ def hotel_offer_rows(parsed: DataFrame, scope: Scope = ()) -> DataFrame:
                                                               "chain_code")]
     return (
         parsed.where(F.col("hotel_gate"))
-        .select(*scope, *line_cols, F.inline("hotels"))
+        .select(*scope, *line_cols, F.inline_outer("hotels"))
+        .where(F.col("city_code").isNotNull())
         .select(*scope, *HOTEL_OFFER_COLUMNS)
         .distinct()
     )

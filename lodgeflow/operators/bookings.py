@@ -66,13 +66,17 @@ RECORD_PATHS = {
 
 
 def booking_events(parsed: DataFrame) -> DataFrame:
-    """Distinct booking replies; the sequence number is not part of the row."""
+    """Distinct booking replies; the sequence number is not part of the row.
+
+    Both reference columns are set on every booking line; the coalesce only
+    tells the optimizer they are never null.
+    """
     return (
         parsed.where(F.col("is_booking"))
         .select(
             "dcx_id",
-            F.col("booking_chain").alias("chain_code"),
-            "confirmation_number",
+            F.coalesce("booking_chain", F.lit("")).alias("chain_code"),
+            F.coalesce("confirmation_number", F.lit("")).alias("confirmation_number"),
             "sap_name",
             "sap_type",
             "sap_product",

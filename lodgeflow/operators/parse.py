@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import fields as FS
-from lodgeflow.functions.correlation import correlation_columns
+from lodgeflow.functions.correlation import correlation_columns, pfx_tag
 from lodgeflow.functions.text import (
     count_matches,
     drop_last_unless,
@@ -62,11 +62,16 @@ def hotel_gate(line: Column) -> Column:
     return line.contains("<HotelStay") & line.contains("</HotelStays>") & line.contains("TimeSpan")
 
 
-def room_fragment_texts(line: Column) -> Column:
-    """Room fragments: text after the first ``<RoomStays`` up to the next one or the end,
-    split on ``</RoomStay>``; the last piece is dropped unless it holds ``<\\/RoomStay>``."""
+def room_pieces(line: Column) -> Column:
+    """Text after the first ``<RoomStays`` up to the next one or the end, split on
+    ``</RoomStay>`` after trailing runs of it are removed."""
     section = F.split_part(line, F.lit("<RoomStays"), F.lit(2))
-    return drop_last_unless(fragments(section, "</RoomStay>"), ROOM_LITERAL_KEEP)
+    return fragments(section, "</RoomStay>")
+
+
+def room_fragment_texts(pieces: Column) -> Column:
+    """Room fragments: the last piece is dropped unless it holds ``<\\/RoomStay>``."""
+    return drop_last_unless(pieces, ROOM_LITERAL_KEEP)
 
 
 def hotel_fragment_texts(line: Column) -> Column:
@@ -83,33 +88,57 @@ def _hotel_struct(fragment: Column) -> Column:
     return F.struct(*[FS.field_column(fragment, f) for f in FS.PROPERTY_FIELDS])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the input has fewer splits.
+
+    Inputs stored as a few unsplittable files or row groups would otherwise be
+    parsed by a few tasks.  Large inputs already have many splits and are left
+    alone, so the raw text is shuffled only when it is small.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def parse_log(log: DataFrame) -> DataFrame:
     """One narrow row per relevant line row (copies included) with every parsed field.
 
     Columns: position, kind flags, the line fields of ``LINE_FIELD_COLUMNS``,
     ``is_single`` (single-hotel request), ``room_gate``, ``hotel_gate``, ``rooms``
     and ``hotels`` (arrays of fragment structs, null where the gate fails).
+
+    Values used by several fields (the correlation tag, the SAP tag and the
+    fragment pieces) are computed once per line in a first projection.
     """
     line = F.col("line")
-    base = relevant_lines(log).select(
+    is_response = F.col("is_response")
+    base = spread(relevant_lines(log)).select(
         *POSITION,
         "is_request",
         "is_response",
         "is_booking",
         "line",
+        pfx_tag(line).alias("_pfx_tag"),
         F.regexp_substr(line, F.lit(FS.SAP_TAG.pattern)).alias("_sap_tag"),
+        (is_response & room_gate(line)).alias("room_gate"),
+        (is_response & hotel_gate(line)).alias("hotel_gate"),
+    )
+    pieces = base.select(
+        "*",
+        F.when(F.col("room_gate"), room_pieces(line)).alias("_room_pieces"),
+        F.when(F.col("hotel_gate"), hotel_fragment_texts(line)).alias("_hotel_pieces"),
     )
     sap_tag = F.coalesce(F.col("_sap_tag"), F.lit(""))
-    is_response = F.col("is_response")
     booking = F.col("is_booking")
-    rooms_ok = is_response & room_gate(line)
-    hotels_ok = is_response & hotel_gate(line)
-    return base.select(
+    return pieces.select(
         *POSITION,
         "is_request",
         "is_response",
         "is_booking",
-        *correlation_columns(line),
+        *correlation_columns(line, tag=F.col("_pfx_tag")),
         FS.generate_time(line),
         *[FS.field_column(line, f) for f in FS.CALLER_FIELDS],
         *[FS.field_column(sap_tag, f) for f in FS.SAP_FIELDS],
@@ -125,10 +154,10 @@ def parse_log(log: DataFrame) -> DataFrame:
             first_or(line, FS.CONFIRMATION_NUMBER.pattern, FS.CONFIRMATION_NUMBER.miss),
         ).alias("confirmation_number"),
         (F.col("is_request") & is_single_request(line)).alias("is_single"),
-        rooms_ok.alias("room_gate"),
-        hotels_ok.alias("hotel_gate"),
-        F.when(rooms_ok, F.transform(room_fragment_texts(line), _room_struct)).alias("rooms"),
-        F.when(hotels_ok, F.transform(hotel_fragment_texts(line), _hotel_struct)).alias("hotels"),
+        "room_gate",
+        "hotel_gate",
+        F.transform(room_fragment_texts(F.col("_room_pieces")), _room_struct).alias("rooms"),
+        F.transform(F.col("_hotel_pieces"), _hotel_struct).alias("hotels"),
     )
 
 
