@@ -150,7 +150,10 @@ def read_request_counts(spark: SparkSession, output: str) -> DataFrame:
 
 # Sessions ----------------------------------------------------------------------------------
 
-SESSION_GAP = "30 minutes"
+# Session windows merge sessions that touch, so a gap one microsecond short of
+# thirty minutes splits exactly where consecutive times are thirty minutes or
+# more apart.
+SESSION_GAP = "29 minutes 59 seconds 999 milliseconds 999 microseconds"
 
 
 def start_sessions(log: DataFrame, output: str, checkpoint: str,
