@@ -119,4 +119,5 @@ def test_stream_request_counts_count_late_lines(spark):
     parts = {src: (logs.where("line_no = 3"), logs)}
     run_in_two_parts(spark, lambda: J.start_request_counts(J.log_stream(spark, src), out, ck), parts)
     got = {(r.office_id, str(r.window_start), r.requests) for r in J.read_request_counts(spark, out).collect()}
-    assert got == {("OFF1", "2024-01-05 10:00:00", 3), ("OFF1", "2024-01-05 10:05:00", 1)}
+    # Lines 1, 2, 3 and 5 fall in 10:00; line 16 (a booking reply with the request marker) in 10:05.
+    assert got == {("OFF1", "2024-01-05 10:00:00", 4), ("OFF1", "2024-01-05 10:05:00", 1)}
