@@ -35,12 +35,13 @@ def output_tables(parsed: DataFrame, records: DataFrame, dedupe: bool) -> dict[s
 
 
 def run_log_tables(spark: SparkSession, log_folder: str, output_folder: str,
-                   booking_path: str, single_file: bool = True) -> None:
+                   booking_path: str, single_file: bool = False) -> None:
     """Write the five tables under ``output_folder``; refuse if any of them exists.
 
     ``log_folder`` is read as ``<folder>/*.gz`` (with or without a trailing
     slash) or as the glob given; ``booking_path`` is a file, folder or glob of
-    JSON lines with doubled quotes.
+    JSON lines with doubled quotes.  ``single_file`` writes one part file per
+    table, for small runs that want that layout.
     """
     out = output_folder.rstrip("/")
     taken = [t for t in OUTPUT_TABLES if fs.exists(spark, f"{out}/{t}")]

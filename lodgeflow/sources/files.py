@@ -63,11 +63,12 @@ def delimited_line(columns: list[str]) -> Column:
     ).alias("line")
 
 
-def write_delimited(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_delimited(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` rendered as delimited text; an existing folder is an error.
 
-    ``single_file`` gathers the rendered lines into one part file after all the
-    parsing has run in parallel; large outputs should leave it off.
+    By default every task writes its own part file.  ``single_file`` gathers the
+    rendered lines into one part file after all the parsing has run in
+    parallel; that suits small outputs only, since one task writes everything.
     """
     out = render_delimited(df)
     if single_file:

@@ -24,7 +24,7 @@ def test_batch_run_writes_five_tables_from_gzip_files(spark):
     write_text(logs, "notes.txt", LOG_LINES)
     blobs = write_text(os.path.join(root, "blobs"), "blob-20240105-s0.json", BLOB_LINES)
     out = os.path.join(root, "out")
-    run_log_tables(spark, logs + "/", out, blobs)
+    run_log_tables(spark, logs + "/", out, blobs, single_file=True)
     assert Counter((r.table, r.line) for r in read_log_tables(spark, out).collect()) == expected_lines()
     for table in EXPECTED:
         parts = [f for f in os.listdir(os.path.join(out, table)) if f.startswith("part-")]
