@@ -12,11 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def log_glob(folder_or_glob: str) -> str:
-    """``<folder>/*.gz`` for a folder given with or without the slash; a glob is kept."""
-    if any(ch in folder_or_glob for ch in "*?["):
-        return folder_or_glob
-    return folder_or_glob.rstrip("/") + "/*.gz"
+def _is_glob(path: str) -> bool:
+    return any(ch in path for ch in "*?[")
 
 
 def _file_name() -> Column:
@@ -30,8 +27,15 @@ def scan_gzip_logs(spark: SparkSession, folder_or_glob: str | list[str]) -> Data
     Each physical line is its own position: ``line_no`` is a unique row id, not
     the line's place in its file.
     """
-    paths = folder_or_glob if isinstance(folder_or_glob, list) else log_glob(folder_or_glob)
-    return spark.read.text(paths).select(
+    reader = spark.read
+    if isinstance(folder_or_glob, list) or _is_glob(folder_or_glob):
+        paths = folder_or_glob
+    else:
+        # Listing the folder once with a file-name filter is much cheaper than
+        # expanding a glob into one path per file.
+        reader = reader.option("pathGlobFilter", "*.gz")
+        paths = folder_or_glob.rstrip("/")
+    return reader.text(paths).select(
         _file_name().alias("log_file"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
