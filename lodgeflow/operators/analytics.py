@@ -374,3 +374,32 @@ def reservations_by_office(reservations: DataFrame) -> DataFrame:
     return reservations.groupBy("office_id", "property_city").agg(
         F.count(F.lit(1)).alias("reservations")
     )
+
+
+def unknown_offices(single_rq: DataFrame, multi_rq: DataFrame, offices: DataFrame) -> DataFrame:
+    """Calling offices of availability requests that the office catalog lacks."""
+    per_office = (
+        single_rq.select("office_id").unionByName(multi_rq.select("office_id"))
+        .where(~F.col("office_id").isin(FS.OFFICE_ID.miss, ""))
+        .groupBy("office_id")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    return per_office.join(offices.select("office_id"), "office_id", "left_anti")
+
+
+def property_catalog_mismatches(single_rs: DataFrame, multi_rs: DataFrame,
+                                properties: DataFrame) -> DataFrame:
+    """Offered hotels whose chain or city code differs from the property catalog's."""
+    offered = (
+        _offer_union(single_rs, multi_rs, ["property_id", "chain_code", "city_code"])
+        .groupBy("property_id", "chain_code", "city_code")
+        .agg(F.count(F.lit(1)).alias("offer_rows"))
+    )
+    catalog = properties.select(
+        "property_id",
+        F.col("chain_code").alias("catalog_chain"),
+        F.col("city_code").alias("catalog_city"),
+    )
+    return offered.join(catalog, "property_id", "inner").where(
+        (F.col("chain_code") != F.col("catalog_chain")) | (F.col("city_code") != F.col("catalog_city"))
+    ).select("property_id", "chain_code", "catalog_chain", "city_code", "catalog_city", "offer_rows")

@@ -163,3 +163,13 @@ def repeated_request_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def reservations_by_office(spark: SparkSession, folder: str) -> DataFrame:
     return AN.reservations_by_office(_reservations(spark, folder, parsed(spark, folder)))
+
+
+def unknown_offices(spark: SparkSession, folder: str) -> DataFrame:
+    s, m = _requests(parsed(spark, folder))
+    return AN.unknown_offices(s, m, tables.travel_offices(spark, folder))
+
+
+def property_catalog_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    s, m = _responses(parsed(spark, folder))
+    return AN.property_catalog_mismatches(s, m, tables.hotel_properties(spark, folder))
