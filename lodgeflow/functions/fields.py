@@ -2,7 +2,7 @@
 
 Each field is a regex with one capture group and the text written when the
 pattern does not match.  The patterns and miss values are part of the log
-format's conventions and of the output tables' contract, so they are stated
+format's conventions and of the output tables' layout, so they are stated
 verbatim.  ``extract`` turns any subset of them into columns of a DataFrame.
 """
 

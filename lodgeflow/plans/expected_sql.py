@@ -1,6 +1,6 @@
-"""Reference SQL stating what jobs return, for DuckDB over the same tables.
+"""SQL stating what jobs return, for DuckDB over the same tables.
 
-Each job with a reference query has a ``sql/<job>.sql`` file holding its final
+Each job with expected SQL has a ``sql/<job>.sql`` file holding its final
 SELECT; ``sql/_common.sql`` holds the shared table expressions (line parsing,
 keys, the availability and reservation tables) that the files build on.  The
 queries run on DuckDB with the input tables registered as views under their
@@ -18,7 +18,7 @@ def _sql_dir():
     return resources.files("lodgeflow.plans").joinpath("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name to a complete DuckDB query."""
     folder = _sql_dir()
     common = folder.joinpath(_COMMON).read_text()

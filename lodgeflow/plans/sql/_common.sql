@@ -1,4 +1,4 @@
--- Shared definitions for the reference queries, written for DuckDB over the
+-- Shared definitions for the expected-result queries, written for DuckDB over the
 -- tables fe_log_lines, booking_blobs, hotel_properties and travel_offices.
 pos AS (
   SELECT DISTINCT log_file, line_no, line FROM fe_log_lines

@@ -1,4 +1,4 @@
-"""Run a job and its DuckDB reference query over one folder and compare the rows."""
+"""Run a job and its expected DuckDB query over one folder and compare the rows."""
 
 from __future__ import annotations
 

@@ -2,17 +2,17 @@ import os
 
 import pytest
 
-from lodgeflow.plans import audits, availability, bookings, reports
-from lodgeflow.plans.reference_sql import reference_sql
+from lodgeflow.plans import audits, availability, bookings, reports, steps
+from lodgeflow.plans.expected_sql import expected_sql
 
-from reference import duck, rows_of_df, rows_of_sql
+from duckdb_check import duck, rows_of_df, rows_of_sql
 
 JOBS = {}
-for module in (availability, bookings, reports, audits):
+for module in (availability, bookings, reports, audits, steps):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 
-SQL = reference_sql()
+SQL = expected_sql()
 FOLDERS = ["sf0.01", "odd"]
 
 
@@ -27,7 +27,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, folder, con, name):
+def test_job_matches_expected_sql(spark, folder, con, name):
     cols, expected = rows_of_sql(con, SQL[name])
     df = JOBS[name](spark, folder)
     assert df.columns == cols
