@@ -31,11 +31,18 @@ def _offer_union(single_rs: DataFrame, multi_rs: DataFrame, cols: list[str]) ->
     return single_rs.select(*cols).unionByName(multi_rs.select(*cols))
 
 
-def look_to_book_by_chain(single_rs: DataFrame, multi_rs: DataFrame,
-                          reservations: DataFrame) -> DataFrame:
-    """Shopped exchanges (distinct keys offering the chain) against sold bookings."""
+def offer_rows(single_rs: DataFrame, multi_rs: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of both response tables projected to ``cols`` (duplicates kept)."""
+    return _offer_union(single_rs, multi_rs, cols)
+
+
+def look_to_book_by_chain(offers: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Shopped exchanges (distinct keys offering the chain) against sold bookings.
+
+    ``offers`` holds chain_code and the key for the rows of both response tables.
+    """
     shopped = (
-        _offer_union(single_rs, multi_rs, ["chain_code", *KEY])
+        offers.select("chain_code", *KEY)
         .distinct()
         .groupBy("chain_code")
         .agg(F.count(F.lit(1)).alias("shopped"))
@@ -54,12 +61,15 @@ def look_to_book_by_chain(single_rs: DataFrame, multi_rs: DataFrame,
     )
 
 
-def look_to_book_by_property(single_rs: DataFrame, multi_rs: DataFrame,
-                             reservations: DataFrame, properties: DataFrame) -> DataFrame:
-    """Per catalog hotel: shopped exchanges against sold bookings mapped through the catalog."""
+def look_to_book_by_property(offers: DataFrame, reservations: DataFrame,
+                             properties: DataFrame) -> DataFrame:
+    """Per catalog hotel: shopped exchanges against sold bookings mapped through the catalog.
+
+    ``offers`` holds property_id and the key for the rows of both response tables.
+    """
     catalog = properties.select("property_id", "chain_code", "city_code", "property_code")
     shopped = (
-        _offer_union(single_rs, multi_rs, ["property_id", *KEY])
+        offers.select("property_id", *KEY)
         .distinct()
         .groupBy("property_id")
         .agg(F.count(F.lit(1)).alias("shopped"))
@@ -160,10 +170,8 @@ def rate_code_mix_by_chain(single_rs: DataFrame) -> DataFrame:
     )
 
 
-def stay_length_by_city(single_rs: DataFrame, multi_rs: DataFrame) -> DataFrame:
-    stays = _offer_union(
-        single_rs, multi_rs, [*KEY, "city_code", "checkin_date", "checkout_date"]
-    ).distinct()
+def stay_length_by_city(offers: DataFrame) -> DataFrame:
+    stays = offers.select(*KEY, "city_code", "checkin_date", "checkout_date").distinct()
     ci, co = real_date(F.col("checkin_date")), real_date(F.col("checkout_date"))
     valid = stays.where(
         ci.isNotNull() & co.isNotNull() & (F.col("city_code") != F.lit(FS.CITY_CODE.miss))
@@ -176,10 +184,8 @@ def stay_length_by_city(single_rs: DataFrame, multi_rs: DataFrame) -> DataFrame:
     )
 
 
-def booking_window_by_city(single_rs: DataFrame, multi_rs: DataFrame) -> DataFrame:
-    searches = _offer_union(
-        single_rs, multi_rs, [*KEY, "city_code", "checkin_date", "generate_time"]
-    ).distinct()
+def booking_window_by_city(offers: DataFrame) -> DataFrame:
+    searches = offers.select(*KEY, "city_code", "checkin_date", "generate_time").distinct()
     ci = real_date(F.col("checkin_date"))
     gt = F.col("generate_time")
     valid = searches.where(
@@ -192,10 +198,9 @@ def booking_window_by_city(single_rs: DataFrame, multi_rs: DataFrame) -> DataFra
     )
 
 
-def weekday_consistency(single_rs: DataFrame, multi_rs: DataFrame) -> DataFrame:
-    stays = _offer_union(
-        single_rs, multi_rs,
-        [*KEY, "checkin_date", "checkin_dow", "checkout_date", "checkout_dow"],
+def weekday_consistency(offers: DataFrame) -> DataFrame:
+    stays = offers.select(
+        *KEY, "checkin_date", "checkin_dow", "checkout_date", "checkout_dow"
     ).distinct()
     ci, co = real_date(F.col("checkin_date")), real_date(F.col("checkout_date"))
     ci_bad = ci.isNotNull() & (F.col("checkin_dow") != weekday_name(ci))
@@ -242,10 +247,9 @@ def unknown_properties(single_rs: DataFrame, multi_rs: DataFrame,
     )
 
 
-def approx_properties_by_office(single_rs: DataFrame, multi_rs: DataFrame,
-                                rsd: float = 0.01) -> DataFrame:
+def approx_properties_by_office(offers: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (
-        _offer_union(single_rs, multi_rs, ["office_id", "property_id"])
+        offers.select("office_id", "property_id")
         .where(F.col("property_id") != F.lit(FS.PROPERTY_ID.miss))
         .groupBy("office_id")
         .agg(F.approx_count_distinct("property_id", rsd).cast("double").alias("est_properties"))

@@ -183,3 +183,42 @@ def availability_tables(parsed: DataFrame, dedupe: bool = True,
         "singleAvailRS": single_avail_responses_table(parsed, keys, scope),
         "multiSingleRS": multi_avail_responses_table(parsed, keys, scope),
     }
+
+
+PROPERTY_COLUMNS = ["city_code", "property_id", "chain_code"]
+
+
+def offer_projection(parsed: DataFrame, columns: list[str], keys: DataFrame | None = None) -> DataFrame:
+    """Distinct ``columns`` over the rows of both response tables, from one pass.
+
+    Equal to the distinct union of the projections of the single and multi
+    response tables when ``columns`` holds no room field.  Each response line
+    yields one room offer (its line-level property, if it keeps at least one
+    room) and one offer per hotel fragment; a single keyed left join then keeps
+    room offers of single-hotel keys and hotel offers of the others.  The log is
+    scanned and parsed once instead of once per table.
+    """
+    keys = single_request_keys(parsed) if keys is None else keys
+    line_cols = [c for c in dict.fromkeys([*KEY, *columns]) if c not in PROPERTY_COLUMNS]
+    empty = F.array().cast("array<struct<_room:boolean,city_code:string,property_id:string,chain_code:string>>")
+    room = F.when(
+        F.col("room_gate") & (F.size("rooms") > 0),
+        F.array(F.struct(F.lit(True).alias("_room"), *[F.col(c) for c in PROPERTY_COLUMNS])),
+    ).otherwise(empty)
+    hotels = F.when(
+        F.col("hotel_gate"),
+        F.transform("hotels", lambda h: F.struct(
+            F.lit(False).alias("_room"), *[h[c].alias(c) for c in PROPERTY_COLUMNS]
+        )),
+    ).otherwise(empty)
+    offers = (
+        parsed.where(F.col("room_gate") | F.col("hotel_gate"))
+        .select(*line_cols, F.inline_outer(F.concat(room, hotels)))
+        .where(F.col("_room").isNotNull())
+        .select(*line_cols, "_room", *[c for c in PROPERTY_COLUMNS if c in columns])
+        .distinct()
+    )
+    flagged = offers.join(keys.select(*KEY, F.lit(True).alias("_single")), KEY, "left")
+    single = F.coalesce(F.col("_single"), F.lit(False))
+    keep = (F.col("_room") & single) | (~F.col("_room") & ~single)
+    return flagged.where(keep).select(*columns).distinct()

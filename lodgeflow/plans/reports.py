@@ -39,17 +39,22 @@ def _parsed_lines(p: DataFrame) -> DataFrame:
     return p.select(*PARSED_LINE_COLUMNS).dropDuplicates(POSITION)
 
 
+def _offers(p: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct ``columns`` of both response tables, from one pass over the log."""
+    return A.offer_projection(p, columns)
+
+
 def look_to_book_by_chain(spark: SparkSession, folder: str) -> DataFrame:
     p = parsed(spark, folder)
-    s, m = _responses(p)
-    return AN.look_to_book_by_chain(s, m, _reservations(spark, folder, p))
+    offers = _offers(p, ["chain_code", *A.KEY])
+    return AN.look_to_book_by_chain(offers, _reservations(spark, folder, p))
 
 
 def look_to_book_by_property(spark: SparkSession, folder: str) -> DataFrame:
     p = parsed(spark, folder)
-    s, m = _responses(p)
+    offers = _offers(p, ["property_id", *A.KEY])
     return AN.look_to_book_by_property(
-        s, m, _reservations(spark, folder, p), tables.hotel_properties(spark, folder)
+        offers, _reservations(spark, folder, p), tables.hotel_properties(spark, folder)
     )
 
 
@@ -82,15 +87,18 @@ def rate_code_mix_by_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stay_length_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.stay_length_by_city(*_responses(parsed(spark, folder)))
+    cols = [*A.KEY, "city_code", "checkin_date", "checkout_date"]
+    return AN.stay_length_by_city(_offers(parsed(spark, folder), cols))
 
 
 def booking_window_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.booking_window_by_city(*_responses(parsed(spark, folder)))
+    cols = [*A.KEY, "city_code", "checkin_date", "generate_time"]
+    return AN.booking_window_by_city(_offers(parsed(spark, folder), cols))
 
 
 def weekday_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.weekday_consistency(*_responses(parsed(spark, folder)))
+    cols = [*A.KEY, "checkin_date", "checkin_dow", "checkout_date", "checkout_dow"]
+    return AN.weekday_consistency(_offers(parsed(spark, folder), cols))
 
 
 def top_properties_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +111,7 @@ def unknown_properties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_properties_by_office(spark: SparkSession, folder: str) -> DataFrame:
-    return AN.approx_properties_by_office(*_responses(parsed(spark, folder)))
+    return AN.approx_properties_by_office(_offers(parsed(spark, folder), ["office_id", "property_id"]))
 
 
 def approx_heavy_properties(spark: SparkSession, folder: str) -> DataFrame:
