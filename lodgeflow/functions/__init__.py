@@ -1,0 +1 @@
+"""Column expressions for reading fields out of raw log text."""

@@ -111,12 +111,6 @@ def generate_time(text: Column) -> Column:
     )
 
 
-def sap_columns(text: Column) -> list[Column]:
-    """Name, type and product read inside the first well-formed SAP tag of the text."""
-    tag = first_or(text, SAP_TAG.pattern, SAP_TAG.miss)
-    return [field_column(tag, f) for f in SAP_FIELDS]
-
-
 def extract(df: DataFrame, text_col: str, fields: tuple[Field, ...] | list[Field]) -> DataFrame:
     """Add one column per field, searched in ``text_col``."""
     text = F.col(text_col)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from lodgeflow.functions import fields as FS
 from lodgeflow.functions.correlation import correlation_columns, pfx_tag
 from lodgeflow.functions.text import (
-    count_matches,
     drop_last_unless,
     first_group,
     first_or,
@@ -196,8 +195,3 @@ def message_meta(log: DataFrame) -> DataFrame:
         )
         .dropDuplicates(POSITION)
     )
-
-
-def marker_counts(log: DataFrame, pattern: str, name: str) -> DataFrame:
-    """Add the number of non-overlapping matches of a regex in each line."""
-    return log.withColumn(name, count_matches(F.col("line"), pattern).cast("int"))

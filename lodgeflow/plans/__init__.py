@@ -1,0 +1 @@
+"""Jobs over a warehouse folder and the batch, incremental and partitioned runs."""

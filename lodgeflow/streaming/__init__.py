@@ -1,0 +1 @@
+"""Structured Streaming versions of the log and booking jobs."""
