@@ -15,9 +15,10 @@ can be split at run time by adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.functions import fields as FS
 from lodgeflow.operators.parse import (
     HOTEL_OFFER_COLUMNS,
     REQUEST_COLUMNS,
@@ -27,6 +28,38 @@ from lodgeflow.operators.routing import POSITION
 
 KEY = ["dcx_id", "seq_nb"]
 Scope = tuple[str, ...] | list[str]
+
+# Every line without a full correlation tag carries one of these two keys, so
+# each may hold a large share of all rows.  Joins on the key split them over
+# SALTS partitions; the key side repeats only these two keys once per salt.
+SALTS = 64
+_SALT = "_salt"
+
+
+def shared_miss_key() -> Column:
+    """True for the two keys that untagged and malformed-tag lines share."""
+    return F.col("dcx_id").isin(FS.NO_DCX_ID, FS.ODD_TAG) & (F.col("seq_nb") == F.lit(FS.NO_SEQ_NB))
+
+
+def key_join(rows: DataFrame, keys: DataFrame, how: str, scope: Scope = ()) -> DataFrame:
+    """Join ``rows`` to distinct ``keys`` on the correlation key, splitting hot keys.
+
+    Rows with a shared miss-value key get a salt from a hash of the whole row
+    (deterministic, so a retried task gets the same salt); the key side repeats
+    those keys once per salt.  Any other key keeps salt 0, so each row still
+    meets at most one key row and semi, anti and left joins keep their meaning.
+    """
+    salted = rows.withColumn(
+        _SALT,
+        F.when(shared_miss_key(), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(SALTS)))
+        .otherwise(F.lit(0)).cast("int"),
+    )
+    spread_keys = keys.withColumn(
+        _SALT,
+        F.explode(F.when(shared_miss_key(), F.sequence(F.lit(0), F.lit(SALTS - 1)))
+                  .otherwise(F.array(F.lit(0)))),
+    )
+    return salted.join(spread_keys, [*scope, *KEY, _SALT], how).drop(_SALT)
 SINGLE_RQ_CLASS = "isSingleRQ"
 MULTI_RQ_CLASS = "isNotSingleRQ"
 
@@ -66,7 +99,7 @@ def response_classes(parsed: DataFrame, keys: DataFrame | None = None) -> DataFr
         .dropDuplicates(POSITION)
     )
     flagged = keys.select(*KEY, F.lit(True).alias("_single"))
-    return responses.join(flagged, KEY, "left").select(
+    return key_join(responses, flagged, "left").select(
         *POSITION,
         *KEY,
         F.coalesce(F.col("_single"), F.lit(False)).alias("is_single"),
@@ -109,7 +142,7 @@ def hotel_offer_rows(parsed: DataFrame, scope: Scope = ()) -> DataFrame:
 def single_avail_responses_table(parsed: DataFrame, keys: DataFrame | None = None,
                                  scope: Scope = ()) -> DataFrame:
     keys = single_request_keys(parsed, scope) if keys is None else keys
-    return room_offer_rows(parsed, scope).join(keys, [*scope, *KEY], "left_semi").select(
+    return key_join(room_offer_rows(parsed, scope), keys, "left_semi", scope).select(
         *scope, *ROOM_OFFER_COLUMNS
     )
 
@@ -117,7 +150,7 @@ def single_avail_responses_table(parsed: DataFrame, keys: DataFrame | None = Non
 def multi_avail_responses_table(parsed: DataFrame, keys: DataFrame | None = None,
                                 scope: Scope = ()) -> DataFrame:
     keys = single_request_keys(parsed, scope) if keys is None else keys
-    return hotel_offer_rows(parsed, scope).join(keys, [*scope, *KEY], "left_anti").select(
+    return key_join(hotel_offer_rows(parsed, scope), keys, "left_anti", scope).select(
         *scope, *HOTEL_OFFER_COLUMNS
     )
 
@@ -125,11 +158,10 @@ def multi_avail_responses_table(parsed: DataFrame, keys: DataFrame | None = None
 def room_fragments(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Every kept room fragment of single responses, by position, before deduplication."""
     keys = single_request_keys(parsed) if keys is None else keys
-    lines = (
-        parsed.where(F.col("room_gate"))
-        .select(*POSITION, *KEY, "rooms")
-        .dropDuplicates(POSITION)
-        .join(keys, KEY, "left_semi")
+    lines = key_join(
+        parsed.where(F.col("room_gate")).select(*POSITION, *KEY, "rooms").dropDuplicates(POSITION),
+        keys,
+        "left_semi",
     )
     return lines.select(*POSITION, F.posexplode("rooms")).select(
         *POSITION,
@@ -144,11 +176,10 @@ def room_fragments(parsed: DataFrame, keys: DataFrame | None = None) -> DataFram
 def hotel_fragments(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Every hotel fragment of multi responses, by position, before deduplication."""
     keys = single_request_keys(parsed) if keys is None else keys
-    lines = (
-        parsed.where(F.col("hotel_gate"))
-        .select(*POSITION, *KEY, "hotels")
-        .dropDuplicates(POSITION)
-        .join(keys, KEY, "left_anti")
+    lines = key_join(
+        parsed.where(F.col("hotel_gate")).select(*POSITION, *KEY, "hotels").dropDuplicates(POSITION),
+        keys,
+        "left_anti",
     )
     return lines.select(*POSITION, F.posexplode("hotels")).select(
         *POSITION,
@@ -162,11 +193,13 @@ def hotel_fragments(parsed: DataFrame, keys: DataFrame | None = None) -> DataFra
 def rooms_per_response(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Distribution of the number of kept room fragments per single response line."""
     keys = single_request_keys(parsed) if keys is None else keys
-    return (
+    lines = (
         parsed.where(F.col("room_gate"))
         .select(*POSITION, *KEY, F.size("rooms").cast("int").alias("rooms"))
         .dropDuplicates(POSITION)
-        .join(keys, KEY, "left_semi")
+    )
+    return (
+        key_join(lines, keys, "left_semi")
         .groupBy("rooms")
         .agg(F.count(F.lit(1)).alias("responses"))
     )
@@ -218,7 +251,7 @@ def offer_projection(parsed: DataFrame, columns: list[str], keys: DataFrame | No
         .select(*line_cols, "_room", *[c for c in PROPERTY_COLUMNS if c in columns])
         .distinct()
     )
-    flagged = offers.join(keys.select(*KEY, F.lit(True).alias("_single")), KEY, "left")
+    flagged = key_join(offers, keys.select(*KEY, F.lit(True).alias("_single")), "left")
     single = F.coalesce(F.col("_single"), F.lit(False))
     keep = (F.col("_room") & single) | (~F.col("_room") & ~single)
     return flagged.where(keep).select(*columns).distinct()

@@ -128,9 +128,8 @@ def approx_room_quantiles_by_chain(spark: SparkSession, folder: str) -> DataFram
         p.where(F.col("room_gate"))
         .select(*POSITION, *A.KEY, "chain_code", F.size("rooms").cast("int").alias("rooms"))
         .dropDuplicates(POSITION)
-        .join(A.single_request_keys(p), A.KEY, "left_semi")
     )
-    return S.approx_room_quantiles_by_chain(lines)
+    return S.approx_room_quantiles_by_chain(A.key_join(lines, A.single_request_keys(p), "left_semi"))
 
 
 def sample_relevant_lines(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:

@@ -58,7 +58,7 @@ def _classified_response_lines(spark: SparkSession, folder: str, single: bool, g
     parsed = P.parse_log(log)
     lines = parsed.where(F.col(gate)).select(*POSITION, *A.KEY).dropDuplicates(POSITION)
     kind = "left_semi" if single else "left_anti"
-    matched = lines.join(A.single_request_keys(parsed), A.KEY, kind).select(*POSITION)
+    matched = A.key_join(lines, A.single_request_keys(parsed), kind).select(*POSITION)
     return _lines(R.response_lines(log).join(matched, POSITION, "left_semi"))
 
 
@@ -176,7 +176,7 @@ def explode_room_stays(spark: SparkSession, folder: str) -> DataFrame:
 def _response_keys(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     parsed = P.parse_log(_log(spark, folder))
     responses = parsed.where(F.col("is_response")).select(*POSITION, *A.KEY).dropDuplicates(POSITION)
-    return responses.join(A.single_request_keys(parsed), A.KEY, kind).select(*POSITION, *A.KEY)
+    return A.key_join(responses, A.single_request_keys(parsed), kind).select(*POSITION, *A.KEY)
 
 
 def semi_join_single_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -230,8 +230,8 @@ def start_log_tables(spark: SparkSession, log: DataFrame, store: str, checkpoint
         )
 
         touched = mine.where(F.col("is_single") | F.col("is_response")).select(*A.KEY).distinct()
-        affected = all_parsed.join(touched, A.KEY, "left_semi")
-        keys = A.single_request_keys(all_parsed).join(touched, A.KEY, "left_semi")
+        affected = A.key_join(all_parsed, touched, "left_semi")
+        keys = A.key_join(A.single_request_keys(all_parsed), touched, "left_semi")
         single = A.single_avail_responses_table(affected, keys)
         multi = A.multi_avail_responses_table(affected, keys)
         keyed = _keyed_lines(single, RESPONSES_SINGLE, ROOM_OFFER_COLUMNS).unionByName(
@@ -249,5 +249,5 @@ def read_log_tables(spark: SparkSession, store: str) -> DataFrame:
     requests = spark.read.parquet(_store(store, "requests")).select("table", "line")
     touched = spark.read.parquet(_store(store, "touched"))
     latest = touched.groupBy(*A.KEY).agg(F.max(BATCH).alias(BATCH))
-    responses = spark.read.parquet(_store(store, "responses")).join(latest, [*A.KEY, BATCH], "left_semi")
+    responses = A.key_join(spark.read.parquet(_store(store, "responses")), latest, "left_semi", scope=[BATCH])
     return requests.unionByName(responses.select("table", "line"))
