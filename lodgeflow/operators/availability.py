@@ -9,8 +9,9 @@ no request has at all) are multi-hotel responses.
 Single responses expand into one row per room offer and multi responses into
 one row per hotel offer; both tables keep distinct rows.  The expansion runs
 before the join on the narrow parsed rows, and the distinct step runs before
-the semi join so that the join's skewed keys (miss values shared by many lines)
-can be split at run time by adaptive execution.
+the join so that duplicates are combined map-side.  The two keys that every
+untagged or malformed-tag line shares are salted in the join (``key_join``), so
+no single task receives all of their rows.
 """
 
 from __future__ import annotations
@@ -60,6 +61,8 @@ def key_join(rows: DataFrame, keys: DataFrame, how: str, scope: Scope = ()) -> D
                   .otherwise(F.array(F.lit(0)))),
     )
     return salted.join(spread_keys, [*scope, *KEY, _SALT], how).drop(_SALT)
+
+
 SINGLE_RQ_CLASS = "isSingleRQ"
 MULTI_RQ_CLASS = "isNotSingleRQ"
 

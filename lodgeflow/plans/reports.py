@@ -1,7 +1,8 @@
 """Report jobs over a warehouse folder: each takes (spark, folder) and returns a DataFrame.
 
-Each report builds its inputs from one parse of the log, so the availability
-tables it combines share the same parsed rows in one plan.
+Each report builds its inputs from one parsed-log definition.  Reports that
+need distinct projections of both response tables read them in one pass
+(``offer_projection``); the others build the tables they need from it.
 """
 
 from __future__ import annotations
