@@ -231,11 +231,14 @@ def top_properties_by_city(multi_rs: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def unknown_properties(single_rs: DataFrame, multi_rs: DataFrame,
-                       properties: DataFrame) -> DataFrame:
-    """Hotel codes offered in responses that the property catalog lacks."""
+def unknown_properties(offers: DataFrame, properties: DataFrame) -> DataFrame:
+    """Hotel codes offered in responses that the property catalog lacks.
+
+    ``offers`` holds the rows of both response tables (duplicates kept), such
+    as ``offer_rows`` of the two tables or ``response_offer_rows`` of the log.
+    """
     per_key = (
-        _offer_union(single_rs, multi_rs, ["property_id", *KEY])
+        offers.select("property_id", *KEY)
         .where(F.col("property_id") != F.lit(FS.PROPERTY_ID.miss))
         .groupBy("property_id", *KEY)
         .agg(F.count(F.lit(1)).alias("n"))
@@ -391,11 +394,13 @@ def unknown_offices(single_rq: DataFrame, multi_rq: DataFrame, offices: DataFram
     return per_office.join(offices.select("office_id"), "office_id", "left_anti")
 
 
-def property_catalog_mismatches(single_rs: DataFrame, multi_rs: DataFrame,
-                                properties: DataFrame) -> DataFrame:
-    """Offered hotels whose chain or city code differs from the property catalog's."""
+def property_catalog_mismatches(offers: DataFrame, properties: DataFrame) -> DataFrame:
+    """Offered hotels whose chain or city code differs from the property catalog's.
+
+    ``offers`` holds the rows of both response tables (duplicates kept).
+    """
     offered = (
-        _offer_union(single_rs, multi_rs, ["property_id", "chain_code", "city_code"])
+        offers.select("property_id", "chain_code", "city_code")
         .groupBy("property_id", "chain_code", "city_code")
         .agg(F.count(F.lit(1)).alias("offer_rows"))
     )

@@ -258,3 +258,48 @@ def offer_projection(parsed: DataFrame, columns: list[str], keys: DataFrame | No
     single = F.coalesce(F.col("_single"), F.lit(False))
     keep = (F.col("_room") & single) | (~F.col("_room") & ~single)
     return flagged.where(keep).select(*columns).distinct()
+
+
+ROOM_FIELDS = ["booking_code", "room_type", "room_type_code", "rate_code"]
+
+
+def response_offer_rows(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The rows of both response tables, from one pass over the log.
+
+    Equal to the union of the single and multi response tables, each kept
+    distinct, in the single table's columns: hotel offers carry nulls in the
+    room fields.  Room and hotel offers come from one generator per line and
+    one keyed left join picks room offers of single-hotel keys and hotel offers
+    of the others, so reports that count rows of both tables parse the log once.
+    """
+    keys = single_request_keys(parsed) if keys is None else keys
+    line_cols = [c for c in HOTEL_OFFER_COLUMNS if c not in PROPERTY_COLUMNS]
+    offer_type = "array<struct<_room:boolean,{}>>".format(
+        ",".join(f"{c}:string" for c in [*PROPERTY_COLUMNS, *ROOM_FIELDS])
+    )
+    empty = F.array().cast(offer_type)
+    rooms = F.when(
+        F.col("room_gate"),
+        F.transform("rooms", lambda r: F.struct(
+            F.lit(True).alias("_room"), *[F.col(c) for c in PROPERTY_COLUMNS],
+            *[r[c].alias(c) for c in ROOM_FIELDS],
+        )),
+    ).otherwise(empty)
+    hotels = F.when(
+        F.col("hotel_gate"),
+        F.transform("hotels", lambda h: F.struct(
+            F.lit(False).alias("_room"), *[h[c].alias(c) for c in PROPERTY_COLUMNS],
+            *[F.lit(None).cast("string").alias(c) for c in ROOM_FIELDS],
+        )),
+    ).otherwise(empty)
+    offers = (
+        parsed.where(F.col("room_gate") | F.col("hotel_gate"))
+        .select(*line_cols, F.inline_outer(F.concat(rooms, hotels)))
+        .where(F.col("_room").isNotNull())
+        .select("_room", *ROOM_OFFER_COLUMNS)
+        .distinct()
+    )
+    flagged = key_join(offers, keys.select(*KEY, F.lit(True).alias("_single")), "left")
+    single = F.coalesce(F.col("_single"), F.lit(False))
+    keep = (F.col("_room") & single) | (~F.col("_room") & ~single)
+    return flagged.where(keep).select(*ROOM_OFFER_COLUMNS)

@@ -1,8 +1,9 @@
 """Report jobs over a warehouse folder: each takes (spark, folder) and returns a DataFrame.
 
 Each report builds its inputs from one parsed-log definition.  Reports that
-need distinct projections of both response tables read them in one pass
-(``offer_projection``); the others build the tables they need from it.
+need both response tables read them in one pass: ``offer_projection`` for
+distinct projections, ``response_offer_rows`` for counts of rows; the others
+build the tables they need from it.
 """
 
 from __future__ import annotations
@@ -22,11 +23,6 @@ from lodgeflow.plans.availability import parsed
 from lodgeflow.sources import tables
 
 
-def _responses(p: DataFrame) -> tuple[DataFrame, DataFrame]:
-    keys = A.single_request_keys(p)
-    return A.single_avail_responses_table(p, keys), A.multi_avail_responses_table(p, keys)
-
-
 def _requests(p: DataFrame) -> tuple[DataFrame, DataFrame]:
     c = A.classified_requests(p)
     return A.request_table(c, True), A.request_table(c, False)
@@ -107,8 +103,8 @@ def top_properties_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_properties(spark: SparkSession, folder: str) -> DataFrame:
-    s, m = _responses(parsed(spark, folder))
-    return AN.unknown_properties(s, m, tables.hotel_properties(spark, folder))
+    offers = A.response_offer_rows(parsed(spark, folder))
+    return AN.unknown_properties(offers, tables.hotel_properties(spark, folder))
 
 
 def approx_properties_by_office(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,5 +175,5 @@ def unknown_offices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def property_catalog_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    s, m = _responses(parsed(spark, folder))
-    return AN.property_catalog_mismatches(s, m, tables.hotel_properties(spark, folder))
+    offers = A.response_offer_rows(parsed(spark, folder))
+    return AN.property_catalog_mismatches(offers, tables.hotel_properties(spark, folder))

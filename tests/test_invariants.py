@@ -54,3 +54,19 @@ def test_layout_does_not_change_results(spark, data_dir):
     blobs = tables.booking_blobs(spark, folder)
     shuffled = log.repartition(7, F.xxhash64("line")).sortWithinPartitions(F.desc("line_no"))
     assert five(log, blobs) == five(shuffled, blobs.repartition(3))
+
+
+
+def test_one_pass_offer_rows_equal_both_response_tables(spark, data_dir):
+    for folder in (os.path.join(data_dir, "sf0.01"), os.path.join(data_dir, "odd")):
+        parsed = parse_log(tables.log_lines(spark, folder))
+        keys = A.single_request_keys(parsed)
+        single = A.single_avail_responses_table(parsed, keys)
+        multi = A.multi_avail_responses_table(parsed, keys)
+        multi = multi.select(*[
+            F.col(c) if c in multi.columns else F.lit(None).cast("string").alias(c)
+            for c in single.columns
+        ])
+        both = Counter(tuple(r) for r in single.unionByName(multi).collect())
+        assert both
+        assert Counter(tuple(r) for r in A.response_offer_rows(parsed).collect()) == both
