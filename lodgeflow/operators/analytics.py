@@ -412,3 +412,34 @@ def property_catalog_mismatches(offers: DataFrame, properties: DataFrame) -> Dat
     return offered.join(catalog, "property_id", "inner").where(
         (F.col("chain_code") != F.col("catalog_chain")) | (F.col("city_code") != F.col("catalog_city"))
     ).select("property_id", "chain_code", "catalog_chain", "city_code", "catalog_city", "offer_rows")
+
+
+def search_to_book_conversion(parsed_lines: DataFrame) -> DataFrame:
+    """Per office and day, conversations that searched and the share that booked.
+
+    A conversation searched at an office on a day when it logged an
+    availability request there; it booked when its conversation has a booking
+    reply at or after its first such request.  Only min and max times and
+    distinct conversations are used, so repeated lines need no deduplication.
+    Both sides are combined to one row per (office, day, conversation) and one
+    row per conversation before the join, so a busy conversation adds one row
+    per office and day, not one per line.
+    """
+    gt = F.col("generate_time")
+    rows = known_dcx(parsed_lines).where(is_real_time(gt))
+    searches = (
+        rows.where(F.col("is_request"))
+        .groupBy("office_id", real_date(F.substring(gt, 1, 10)).alias("day"), "dcx_id")
+        .agg(F.min(gt).alias("first_search"))
+    )
+    booked = rows.where(F.col("is_booking")).groupBy("dcx_id").agg(F.max(gt).alias("last_booking"))
+    converted = F.coalesce(F.col("last_booking") >= F.col("first_search"), F.lit(False))
+    return (
+        searches.join(booked, "dcx_id", "left")
+        .groupBy("office_id", "day")
+        .agg(F.count(F.lit(1)).alias("conversations"), count_if(converted).alias("booked"))
+        .select(
+            "office_id", "day", "conversations", "booked",
+            (F.col("booked") / F.col("conversations")).cast("double").alias("conversion"),
+        )
+    )

@@ -177,3 +177,7 @@ def unknown_offices(spark: SparkSession, folder: str) -> DataFrame:
 def property_catalog_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     offers = A.response_offer_rows(parsed(spark, folder))
     return AN.property_catalog_mismatches(offers, tables.hotel_properties(spark, folder))
+
+
+def search_to_book_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return AN.search_to_book_conversion(parsed(spark, folder))
