@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lodgeflow.operators import analytics as AN
 from lodgeflow.operators import availability as A
 from lodgeflow.operators import bookings as B
+from lodgeflow.operators import prices as P
 from lodgeflow.operators import sampling as S
 from lodgeflow.operators.audits import line_digest
 from lodgeflow.operators.parse import PARSED_LINE_COLUMNS
@@ -181,3 +182,7 @@ def property_catalog_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_to_book_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return AN.search_to_book_conversion(parsed(spark, folder))
+
+
+def price_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return P.price_by_city(P.hotel_price_fragments(tables.log_lines(spark, folder)))
