@@ -16,6 +16,7 @@ from lodgeflow.llm.licenses import scan_licenses
 from lodgeflow.llm.mixing import mix_sources
 from lodgeflow.llm.near_duplicates import near_duplicate_groups
 from lodgeflow.llm.packing import pack_sequences
+from lodgeflow.llm.page_text import extract_main_text
 from lodgeflow.llm.quality_rules import judge_documents
 from lodgeflow.llm.quality_score import learn_classes, score_quality
 from lodgeflow.sources.tables import read_table
@@ -39,6 +40,11 @@ def sequence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document and whether the quality rules keep it."""
     return judge_documents(documents(spark, folder))

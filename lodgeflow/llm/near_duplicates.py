@@ -2,10 +2,11 @@
 
 A document is the set of its distinct runs of five words.  Each set keeps the
 low bits of 256 minima: eight bits each for finding candidates, where eight
-minima form one 64-bit band key, and one bit each for an estimate, packed into
-four longs.  Two sets that share a band key are candidates; the number of equal
-bits, corrected for the half that agree by chance, estimates their similarity;
-those that may reach the threshold are compared on their full sets.
+minima form one 64-bit band key, and two bits each for an estimate, packed into
+eight longs.  Two sets that share a band key are candidates; the number of
+minima with equal bits, corrected for the quarter that agree by chance,
+estimates their similarity; those that may reach the threshold are compared on
+their full sets.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ MINIMA = 256
 #: times, and one of 0.8 once in 350.
 ROWS = 8
 #: Standard deviations of the bit estimate that a candidate may fall below the threshold.
-MARGIN = 5.0
-#: Candidate pairs, for each set in a shared band, up to which all open pairs are compared at once.
-PAIRS_PER_MEMBER = 4
+MARGIN = 4.0
+#: Low bits of each minimum in the estimate, and the longs that hold them.
+BITS = 2
+WORDS = [f"b{k}" for k in range(MINIMA * BITS // 64)]
 #: Shingles hashed by all functions in one step; bounds memory for long documents.
 CHUNK = 1024
 
@@ -40,7 +42,8 @@ _PLACES = _rng.integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _BANDS = _rng.integers(0, 2**63, MINIMA // ROWS, dtype=np.uint64)
 
 SKETCH = (
-    "doc_id long, text_hash long, n_shingles long, node long, bands array<long>, b0 long, b1 long, b2 long, b3 long"
+    "doc_id long, text_hash long, n_shingles long, node long, bands array<long>, "
+    + ", ".join(f"{word} long" for word in WORDS)
 )
 
 
@@ -81,19 +84,19 @@ def _signed(x: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = [*[pa.int64()] * 4, pa.list_(pa.int64()), *[pa.int64()] * 4]
-    names = ["doc_id", "text_hash", "n_shingles", "node", "bands", "b0", "b1", "b2", "b3"]
+    types = [*[pa.int64()] * 4, pa.list_(pa.int64()), *[pa.int64()] * len(WORDS)]
+    names = ["doc_id", "text_hash", "n_shingles", "node", "bands", *WORDS]
     for batch in batches:
         rows: list[list] = []
         for doc_id, text, text_hash in zip(*batch.columns, strict=True):
             key = [doc_id.as_py(), text_hash.as_py()]
             found = shingles(text.as_py())
             if not len(found):
-                rows.append([*key, 0, None, [], 0, 0, 0, 0])
+                rows.append([*key, 0, None, [], *[0] * len(WORDS)])
                 continue
             least = _minima(found)
             bands = _mix(np.ascontiguousarray(least.astype(np.uint8)).view(np.uint64) + _BANDS)
-            bits = np.packbits(least.astype(np.uint8) & 1).view(np.uint64)
+            bits = np.packbits(least.astype(np.uint8)[:, None] >> np.arange(BITS, dtype=np.uint8) & 1).view(np.uint64)
             rows.append([*key, len(found), _node(found), _signed(bands).tolist(), *_signed(bits).tolist()])
         columns = zip(*rows, strict=True) if rows else [[] for _ in types]
         yield pa.RecordBatch.from_arrays(
@@ -116,11 +119,25 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def estimated_similarity(a: str, b: str) -> Column:
-    """Similarity by equal low bits: unrelated minima agree on a bit half of the time."""
-    unequal = sum(
-        (F.bit_count(F.col(f"{a}.b{k}").bitwiseXOR(F.col(f"{b}.b{k}"))) for k in range(4)), F.lit(0)
-    )
-    return 1 - 2 * unequal / MINIMA
+    """Similarity by equal low bits of the minima in two rows.
+
+    Differing bits are found by exclusive or; the two of a minimum are folded into
+    one and counted.  Unrelated minima agree in a quarter of all cases.
+    """
+    pairs = F.lit(0x5555555555555555)
+    unequal = F.lit(0)
+    for word in WORDS:
+        differing = F.col(f"{a}.{word}").bitwiseXOR(F.col(f"{b}.{word}"))
+        folded = differing.bitwiseOR(F.shiftrightunsigned(differing, 1)).bitwiseAND(pairs)
+        unequal = unequal + F.bit_count(folded)
+    return 1 - unequal / MINIMA / (1 - 0.5**BITS)
+
+
+def least_estimate(percent: int) -> float:
+    """The estimate that a pair of similarity ``percent`` falls below only by an error of ``MARGIN`` deviations."""
+    share, chance = percent / 100, 0.5**BITS
+    equal = share + (1 - share) * chance
+    return share - MARGIN * float(np.sqrt(equal * (1 - equal) / MINIMA)) / (1 - chance)
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -166,72 +183,56 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 def _linked_pairs(docs: DataFrame, unique: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Edges between candidates whose full sets are similar enough.
 
-    While the open pairs (same band, not yet in one component) outnumber
-    ``PAIRS_PER_MEMBER`` times the members, each band only compares its members
-    with the one that shares the most bands with others; that one has then met
-    all of its band and leaves it.  The centre of a large group so joins the
-    group at once, and no pairs inside it are left.  The rest is compared pair by
-    pair.  Every candidate pair is either compared or already connected.
+    First each band only compares its members with the one that shares the most
+    bands with others.  That one is the centre of a large group of edited copies and
+    connects nearly all of it, so no pairs inside the group are left.  Then each
+    member outside the largest connected part of its band is compared with all that
+    it is not yet connected to; the estimate is part of that join, so only likely
+    pairs come out of it.  Every candidate pair is so compared or already connected.
     """
-    spark = docs.sparkSession
-    bits = store(
-        unique.join(members.select("node").distinct(), "node", "left_semi")
-        .select("node", "doc_id", "b0", "b1", "b2", "b3"), "bits",
-    )
-    ids = bits.select(F.col("doc_id").alias("wanted")).distinct()
-    texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    sets = store(
-        texts.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "sets"
+    ids = unique.join(members.select("node").distinct(), "node", "left_semi")
+    bits = store(ids.select("node", "doc_id", *WORDS), "bits")
+    wanted = bits.select(F.col("doc_id").alias("wanted")).distinct()
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+    sets = texts.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"])
+    sets = store(sets, "sets")
+    members = members.join(bits.drop("doc_id"), "node")
+
+    busy = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    centres = members.select("band", "node").join(busy, "node").groupBy("band").agg(
+        F.max(F.struct("weight", "node")).alias("centre")
     )
-    edges = spark.createDataFrame([], "a long, b long")
-    labels = None
-    while True:
-        open_rows = members.withColumn("part", F.col("node"))
-        if labels is not None:
-            open_rows = members.join(labels, "node", "left").select(
-                *members.columns, F.coalesce("component", "node").alias("part")
-            )
-        parts = open_rows.groupBy("band", "part").agg(F.count("*").alias("k"))
-        pairs_left = (F.pow(F.sum("k"), 2) - F.sum(F.col("k") * F.col("k"))) / 2
-        bands = parts.groupBy("band").agg(pairs_left.alias("pairs"), F.sum("k").alias("k"))
-        todo = bands.where("pairs > 0").agg(F.sum("pairs"), F.sum("k")).first()
-        if not todo[0]:
-            return edges
-        open_rows = open_rows.join(bands.where("pairs > 0").select("band"), "band")
-        final = todo[0] <= PAIRS_PER_MEMBER * todo[1]
-        if final:
-            other = open_rows.select("band", F.col("node").alias("other"), F.col("part").alias("other_part"))
-            pairs = open_rows.join(other, "band").where("part < other_part")
-        else:
-            busy = members.groupBy("node").agg(F.sum("n").alias("weight"))
-            centres = open_rows.join(busy, "node").groupBy("band").agg(
-                F.max(F.struct("weight", "node", "part")).alias("centre")
-            )
-            stars = store(open_rows.join(centres, "band").where("node <> centre.node"), "stars")
-            members = stars.select("band", "node", "n")
-            pairs = stars.where("part <> centre.part").select("node", F.col("centre.node").alias("other"))
-        found = _confirmed(pairs, bits, sets, percent)
-        edges = store(edges.union(found), "links")
-        if final:
-            return edges
-        labels = connected_components(edges)
-
-
-def _confirmed(pairs: DataFrame, bits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    share = percent / 100
-    lowest = share - MARGIN * float(np.sqrt((1 - share * share) / MINIMA))
-    likely = (
-        pairs.join(bits.alias("x"), F.col("a") == F.col("x.node"))
-        .join(bits.alias("y"), F.col("b") == F.col("y.node"))
-        .where(estimated_similarity("x", "y") >= lowest)
-        .select("a", "b")
+    stars = members.select("band", "node").join(centres, "band").select("node", F.col("centre.node").alias("other"))
+    stars = (
+        stars.where("node <> other").distinct().alias("p")
+        .join(bits.alias("x"), F.col("p.node") == F.col("x.node"))
+        .join(bits.alias("y"), F.col("p.other") == F.col("y.node"))
     )
+    likely = stars.where(estimated_similarity("x", "y") >= least_estimate(percent)).select("p.node", "p.other")
+    edges = store(_confirmed(likely, sets, percent), "links")
+
+    labels = connected_components(edges)
+    rows = members.join(labels, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    sizes = rows.groupBy("band", "part").agg(F.count("*").alias("k"))
+    open_bands = sizes.groupBy("band").agg(F.max(F.struct("k", "part")).alias("most"), F.count("*").alias("parts"))
+    open_bands = open_bands.where("parts > 1").select("band", F.col("most.part").alias("main"))
+    rows = store(rows.join(open_bands, "band").select("band", "node", "part", "main", *WORDS), "open-bands")
+    x, y = rows.where("part <> main").alias("x"), rows.alias("y")
+    apart = F.expr("x.part <> y.part and (y.part = y.main or x.part < y.part)")
+    near = estimated_similarity("x", "y") >= least_estimate(percent)
+    likely = x.join(y, (F.col("x.band") == F.col("y.band")) & apart & near)
+    likely = store(likely.select(F.col("x.node").alias("node"), F.col("y.node").alias("other")).distinct(), "likely")
+    return edges.union(_confirmed(likely, sets, percent))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (node, other) that reach the threshold on their full sets, as edges (a, b)."""
     both = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    sizes = F.size("x.shingles") + F.size("y.shingles")
     return (
-        likely.join(sets.alias("x"), F.col("a") == F.col("x.node"))
-        .join(sets.alias("y"), F.col("b") == F.col("y.node"))
-        .select("a", "b", both.alias("common"), (F.size("x.shingles") + F.size("y.shingles")).alias("sizes"))
+        pairs.alias("p").join(sets.alias("x"), F.col("p.node") == F.col("x.node"))
+        .join(sets.alias("y"), F.col("p.other") == F.col("y.node"))
+        .select(F.col("p.node").alias("a"), F.col("p.other").alias("b"), both.alias("common"), sizes.alias("sizes"))
         .where(F.col("common") * 100 >= percent * (F.col("sizes") - F.col("common")))
         .select("a", "b")
     )
