@@ -17,7 +17,7 @@ FRAMES = {
     "header": ("header div", "header masthead topbar branding logo banner tagline"),
     "footer": ("footer div", "footer copyright colophon legal bottom imprint"),
     "sidebar": ("aside div section", "sidebar widget related recommended popular trending secondary rail archives tags"),
-    "notice": ("div section aside p", "cookie consent gdpr notice alert popup modal overlay disclaimer paywall privacy"),
+    "notice": ("div section aside", "cookie consent gdpr notice alert popup modal overlay disclaimer paywall privacy"),
     "advert": ("div aside section", "ad ads advert advertisement sponsored sponsor promo promotion banner adsense"),
     "form": ("form div", "form search subscribe newsletter signup login contact"),
     "comments": ("section div ol", "comments comment replies reply responses discussion disqus respond reviews"),

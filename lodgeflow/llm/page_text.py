@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from lodgeflow.llm.page_blocks import block_features, leaf_blocks
 from lodgeflow.llm.page_samples import MAIN_MARK, labelled_pages
 
-SAMPLE_PAGES, SEED = 500, 5
-STEPS, RATE, PENALTY = 100, 0.15, 1e-3
+SAMPLE_PAGES, SEED = 700, 5
+STEPS, RATE, PENALTY = 150, 0.2, 1e-5
 #: Features seen on fewer labelled blocks are left out.
 LEAST_SEEN = 5
 
