@@ -28,7 +28,9 @@ MINIMA = 256
 #: times, and one of 0.8 once in 350.
 ROWS = 8
 #: Standard deviations of the bit estimate that a candidate may fall below the threshold.
-MARGIN = 4.0
+MARGIN = 3.5
+#: All members of a band are first compared with so many of its central ones.
+CENTRES = 8
 #: Low bits of each minimum in the estimate, and the longs that hold them.
 BITS = 2
 WORDS = [f"b{k}" for k in range(MINIMA * BITS // 64)]
@@ -183,48 +185,55 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 def _linked_pairs(docs: DataFrame, unique: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Edges between candidates whose full sets are similar enough.
 
-    First each band only compares its members with the one that shares the most
-    bands with others.  That one is the centre of a large group of edited copies and
-    connects nearly all of it, so no pairs inside the group are left.  Then each
-    member outside the largest connected part of its band is compared with all that
-    it is not yet connected to; the estimate is part of that join, so only likely
-    pairs come out of it.  Every candidate pair is so compared or already connected.
+    First each band only compares its members with a few central ones, those that
+    share the most bands with others, and each set is confirmed against the
+    likeliest of them.  That connects nearly all of a large group of edited copies,
+    so no pairs inside it are left.  Then each member outside the largest connected
+    part of its band is compared with all that it is not yet connected to; the
+    estimate is part of that join, so only likely pairs come out of it, each from
+    the first band that it shares.  Every candidate pair is so compared or already
+    connected.
     """
     ids = unique.join(members.select("node").distinct(), "node", "left_semi")
-    bits = store(ids.select("node", "doc_id", *WORDS), "bits")
-    wanted = bits.select(F.col("doc_id").alias("wanted")).distinct()
+    bits = store(ids.select("node", "doc_id", "bands", *WORDS), "bits")
+    # The ids grow with the documents, so they are joined and not sent to every task.
+    wanted = bits.select(F.col("doc_id").alias("wanted")).distinct().hint("merge")
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
     sets = texts.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"])
     sets = store(sets, "sets")
-    members = members.join(bits.drop("doc_id"), "node")
 
     busy = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    centres = members.select("band", "node").join(busy, "node").groupBy("band").agg(
-        F.max(F.struct("weight", "node")).alias("centre")
+    members = members.join(bits.drop("doc_id"), "node").join(busy, "node").drop("n")
+    estimate = estimated_similarity("x", "y")
+    near = (F.col("x.band") == F.col("y.band")) & (estimate >= least_estimate(percent))
+
+    group = F.pmod(F.xxhash64("node"), F.lit(CENTRES)).alias("group")
+    centres = members.groupBy("band", group).agg(F.max(F.struct("weight", "node", *WORDS)).alias("y"))
+    pairs = members.alias("x").join(
+        centres.select("band", "y.*").alias("y"), near & (F.col("x.node") != F.col("y.node"))
     )
-    stars = members.select("band", "node").join(centres, "band").select("node", F.col("centre.node").alias("other"))
-    stars = (
-        stars.where("node <> other").distinct().alias("p")
-        .join(bits.alias("x"), F.col("p.node") == F.col("x.node"))
-        .join(bits.alias("y"), F.col("p.other") == F.col("y.node"))
-    )
-    likely = stars.where(estimated_similarity("x", "y") >= least_estimate(percent)).select("p.node", "p.other")
-    edges = store(_confirmed(likely, sets, percent), "links")
+    # Of several that are surely similar, the most central one counts.
+    rank = F.struct(F.least(estimate, F.lit(percent / 100)), "y.weight", "y.node")
+    best = pairs.groupBy("x.node").agg(F.max(rank).alias("best")).select("node", F.col("best.node").alias("other"))
+    edges = store(_confirmed(best, sets, percent), "links")
 
-    labels = connected_components(edges)
-    rows = members.join(labels, "node", "left").withColumn("part", F.coalesce("component", "node"))
-    sizes = rows.groupBy("band", "part").agg(F.count("*").alias("k"))
-    open_bands = sizes.groupBy("band").agg(F.max(F.struct("k", "part")).alias("most"), F.count("*").alias("parts"))
-    open_bands = open_bands.where("parts > 1").select("band", F.col("most.part").alias("main"))
-    rows = store(rows.join(open_bands, "band").select("band", "node", "part", "main", *WORDS), "open-bands")
-    x, y = rows.where("part <> main").alias("x"), rows.alias("y")
+    labels = connected_components(edges).withColumnRenamed("component", "part")
+    rows = _open_members(members.join(labels, "node", "left").withColumn("part", F.coalesce("part", "node")))
     apart = F.expr("x.part <> y.part and (y.part = y.main or x.part < y.part)")
-    near = estimated_similarity("x", "y") >= least_estimate(percent)
-    likely = x.join(y, (F.col("x.band") == F.col("y.band")) & apart & near)
+    first = F.col("x.band") == F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0))
+    likely = rows.where("part <> main").alias("x").join(rows.alias("y"), near & apart & first)
     likely = store(likely.select(F.col("x.node").alias("node"), F.col("y.node").alias("other")).distinct(), "likely")
     return edges.union(_confirmed(likely, sets, percent))
 
 
+def _open_members(rows: DataFrame) -> DataFrame:
+    """The rows of bands that hold several parts, with the largest part of each band as ``main``."""
+    sizes = rows.groupBy("band", "part").agg(F.count("*").alias("k"))
+    bands = sizes.groupBy("band").agg(F.max(F.struct("k", "part")).alias("most"), F.count("*").alias("parts"))
+    bands = bands.where("parts > 1").select("band", F.col("most.part").alias("main"))
+    return store(rows.join(bands, "band"), "open-bands")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (node, other) that reach the threshold on their full sets, as edges (a, b)."""
     both = F.size(F.array_intersect("x.shingles", "y.shingles"))
