@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodgeflow.functions import fields as FS
+
 BLOB_POSITION = ["blob_file", "line_no"]
 EVENT_COLUMNS = [
     "dcx_id", "chain_code", "confirmation_number", "sap_name", "sap_type", "sap_product",
@@ -87,6 +89,11 @@ def booking_events(parsed: DataFrame) -> DataFrame:
     )
 
 
+def confirmed_events(events: DataFrame) -> DataFrame:
+    """Booking events that carry a confirmation number; the others share one miss value."""
+    return events.where(F.col("confirmation_number") != F.lit(FS.CONFIRMATION_NUMBER.miss))
+
+
 def repair_quotes(line: Column) -> Column:
     """Turn every doubled quote into one; outer quotes are left alone."""
     return F.replace(line, F.lit('""'), F.lit('"'))
@@ -95,15 +102,28 @@ def repair_quotes(line: Column) -> Column:
 def parsed_blob_lines(blobs: DataFrame) -> DataFrame:
     """Each booking-file row with its records parsed: null ``records`` marks a bad line.
 
-    A line may hold one JSON object or an array of objects; the array schema
-    reads both.  Values are read as text, so a number keeps its digits.
+    A line may hold one JSON object or an array of objects.  An object is read as
+    the only element of an array, so text after it, a second object or single
+    quotes make the line bad.  Values are read as text, so a whole number keeps its
+    digits.
     """
-    return blobs.select(
+    text = repair_quotes(F.col("line"))
+    lists = T.ArrayType(T.ArrayType(BOOKING_RECORD_SCHEMA))
+    objects = T.ArrayType(BOOKING_RECORD_SCHEMA)
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    strict = {"allowSingleQuotes": "false"}
+    is_list = F.ltrim(text).startswith("[")
+    read = blobs.select(
+        *BLOB_POSITION,
+        "line",
+        F.when(is_list, F.from_json(wrapped, lists, strict)).alias("_lists"),
+        F.when(~is_list, F.from_json(wrapped, objects, strict)).alias("_objects"),
+    )
+    return read.select(
         *BLOB_POSITION,
         "line",
-        F.from_json(repair_quotes(F.col("line")), T.ArrayType(BOOKING_RECORD_SCHEMA)).alias(
-            "records"
-        ),
+        F.when(F.size("_lists") == 1, F.get("_lists", F.lit(0)))
+        .when(F.size("_objects") == 1, F.col("_objects")).alias("records"),
     )
 
 
@@ -140,14 +160,13 @@ def reservations_table(events: DataFrame, records: DataFrame) -> DataFrame:
     """Pair every sell record with every event of equal confirmation number.
 
     The chain code is not compared; the log's is written.  Events whose
-    confirmation number misses cannot match a record's value unless that record
-    carries the same text.
+    confirmation number misses give no row, whatever text a record carries.
     """
     sold = sell_records(records).select(
         "confirmation_number", "property_city", "property_code", "office_id", "booking_code",
         "product_code", "rate_code",
     )
-    ev = events.select(
+    ev = confirmed_events(events).select(
         "dcx_id", "chain_code", "confirmation_number", "sap_name", "sap_type", "sap_product",
         "sign_value", "generate_time",
     )
@@ -157,7 +176,7 @@ def reservations_table(events: DataFrame, records: DataFrame) -> DataFrame:
 def unmatched_bookings(events: DataFrame, records: DataFrame) -> DataFrame:
     """Confirmation numbers seen only in the log's replies or only in sell records."""
     ev = (
-        events.where(F.col("confirmation_number") != F.lit("NoConfirmationNumberFound"))
+        confirmed_events(events)
         .groupBy("confirmation_number")
         .agg(F.count(F.lit(1)).alias("event_rows"))
     )
@@ -182,7 +201,7 @@ def chain_mismatches(events: DataFrame, records: DataFrame) -> DataFrame:
     sold = sell_records(records).select(
         "confirmation_number", F.col("chain_code").alias("record_chain")
     )
-    ev = events.select("confirmation_number", F.col("chain_code").alias("event_chain"))
+    ev = confirmed_events(events).select("confirmation_number", F.col("chain_code").alias("event_chain"))
     pairs = sold.join(ev, "confirmation_number", "inner")
     return (
         pairs.where(~F.col("event_chain").eqNullSafe(F.col("record_chain")))

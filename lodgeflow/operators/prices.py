@@ -15,12 +15,11 @@ from lodgeflow.functions import fields as FS
 from lodgeflow.functions.correlation import correlation_columns
 from lodgeflow.functions.text import first_group, first_or
 from lodgeflow.operators import availability as A
-from lodgeflow.operators.parse import hotel_fragment_texts, hotel_gate, parse_log, spread
+from lodgeflow.operators.parse import hotel_fragment_texts, hotel_gate, parse_log
 from lodgeflow.operators.routing import POSITION, relevant_lines
 
-# Price attributes of a hotel fragment: an amount with at most two decimals, and
-# a three-letter currency code.
-AMOUNT = r'AmountAfterTax="([0-9]{1,9}(\.[0-9]{1,2})?)"'
+# Price attributes of a hotel fragment: an amount and a three-letter currency code.
+AMOUNT = r'AmountAfterTax="([0-9]+(\.[0-9]+)?)"'
 CURRENCY = r'CurrencyCode="([A-Z]{3})"'
 NO_CURRENCY = "noCurrencyFound"
 
@@ -29,12 +28,14 @@ def hotel_price_fragments(log: DataFrame, keys: DataFrame | None = None) -> Data
     """Every hotel fragment of multi-hotel responses with its city, currency and amount.
 
     One row per (position, fragment number); the amount is null where the
-    fragment has no well-formed price.  Fragments are narrowed before copies of
+    fragment has no well-formed price.  ``too_large`` marks an amount that is well
+    formed but has more than 22 digits before the point.  Decimals after the sixth
+    are rounded.  Fragments are narrowed before copies of
     a position are dropped, so the shuffle moves no line text.
     """
     line = F.col("line")
     frags = (
-        spread(relevant_lines(log))
+        relevant_lines(log)
         .where(F.col("is_response") & hotel_gate(line))
         .select(*POSITION, *correlation_columns(line), F.posexplode(hotel_fragment_texts(line)))
         .select(
@@ -43,8 +44,11 @@ def hotel_price_fragments(log: DataFrame, keys: DataFrame | None = None) -> Data
             (F.col("pos") + 1).cast("int").alias("fragment_no"),
             FS.field_column(F.col("col"), FS.CITY_CODE),
             first_or(F.col("col"), CURRENCY, NO_CURRENCY).alias("currency_code"),
-            first_group(F.col("col"), AMOUNT).cast("decimal(11,2)").alias("amount"),
+            first_group(F.col("col"), AMOUNT).alias("price"),
         )
+        .withColumn("amount", F.col("price").try_cast("decimal(28,6)"))
+        .withColumn("too_large", F.col("price").isNotNull() & F.col("amount").isNull())
+        .drop("price")
         .dropDuplicates([*POSITION, "fragment_no"])
     )
     keys = A.single_request_keys(parse_log(log)) if keys is None else keys
@@ -52,7 +56,8 @@ def hotel_price_fragments(log: DataFrame, keys: DataFrame | None = None) -> Data
 
 
 def price_by_city(fragments: DataFrame) -> DataFrame:
-    """Per city and currency: offers, priced offers, and the range, total and mean amount.
+    """Per city and currency: offers, priced offers, offers whose amount is too large to add,
+    and the range, total and mean amount.
 
     Sums stay decimal, so totals are exact; the groups combine map-side, so a
     city holding most offers still sends one partial row per task.
@@ -61,6 +66,7 @@ def price_by_city(fragments: DataFrame) -> DataFrame:
     stats = fragments.groupBy("city_code", "currency_code").agg(
         F.count(F.lit(1)).alias("offers"),
         F.count(amount).alias("priced"),
+        F.count_if("too_large").alias("too_large"),
         F.min(amount).alias("min_amount"),
         F.max(amount).alias("max_amount"),
         F.sum(amount).alias("total_amount"),

@@ -53,7 +53,9 @@ class CommitLog:
         fs.make_dirs(self.spark, self.folder)
         tmp = f"{self.folder}/.run-{run}.json.tmp"
         fs.write_text_file(self.spark, tmp, json.dumps(manifest, sort_keys=True))
-        fs.rename(self.spark, tmp, f"{self.folder}/run-{run}.json")
+        target = f"{self.folder}/run-{run}.json"
+        if fs.exists(self.spark, target) or not fs.rename(self.spark, tmp, target):
+            raise RuntimeError(f"run {run} could not be committed: {target}")
 
 
 def _file_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
@@ -76,15 +78,17 @@ class IncrementalLogTables:
             booking_suffix: str = ".json") -> int | None:
         """Process the files of both folders that no committed run has processed.
 
+        A file is known by its name, so one delivered again in another folder is
+        not new.
+
         Returns the committed run number, or None when there was nothing new.
         """
         committed = self.commits.runs()
-        seen_logs = {f for m in committed.values() for f in m["log_files"]}
-        seen_blobs = {f for m in committed.values() for f in m["booking_files"]}
-        logs = [f"{log_folder.rstrip('/')}/{n}" for n in _file_names(self.spark, log_folder, log_suffix)]
-        blobs = [f"{booking_folder.rstrip('/')}/{n}" for n in _file_names(self.spark, booking_folder, booking_suffix)]
-        new_logs = [p for p in logs if p not in seen_logs]
-        new_blobs = [p for p in blobs if p not in seen_blobs]
+        seen = {f.rsplit("/", 1)[-1] for m in committed.values() for f in m["log_files"] + m["booking_files"]}
+        logs = _file_names(self.spark, log_folder, log_suffix)
+        blobs = _file_names(self.spark, booking_folder, booking_suffix)
+        new_logs = [f"{log_folder.rstrip('/')}/{name}" for name in logs if name not in seen]
+        new_blobs = [f"{booking_folder.rstrip('/')}/{name}" for name in blobs if name not in seen]
         if not new_logs and not new_blobs:
             return None
         run = max(committed) + 1 if committed else 1
@@ -157,13 +161,17 @@ def day_tables(log: DataFrame) -> DataFrame:
 def write_day_partitions(log: DataFrame, target: str, days: list[str] | None = None) -> None:
     """Write day partitions of ``target``; only the days present in the input are replaced.
 
-    ``days`` (``yyyy-MM-dd``) limits the run to those days' log files.
+    ``days`` (``yyyy-MM-dd``) limits the run to those days' log files and replaces
+    all of them: a day left without rows keeps one row without a table, which
+    readers leave out.
     """
+    rows = day_tables(log)
     if days is not None:
-        log = log.where(log_date().cast("string").isin(*days))
+        rows = day_tables(log.where(log_date().cast("string").isin(*days)))
+        emptied = log.sparkSession.createDataFrame([(day, None, None) for day in days], "day string, table string, line string")
+        rows = rows.unionByName(emptied.select(F.to_date("day").alias(LOG_DATE), "table", "line"))
     (
-        day_tables(log)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(LOG_DATE)
         .parquet(target)
@@ -171,7 +179,7 @@ def write_day_partitions(log: DataFrame, target: str, days: list[str] | None = N
 
 
 def read_day_partitions(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(
+    return spark.read.parquet(target).where("table is not null").select(
         F.col(LOG_DATE).cast("date").alias(LOG_DATE), "table", "line"
     )
 

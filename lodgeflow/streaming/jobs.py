@@ -80,7 +80,7 @@ def _latest_batch_rows(spark: SparkSession, root: str, key: list[str]) -> DataFr
 def start_booking_events(log: DataFrame, output: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Append each distinct booking event to ``output`` once; the emitted set is checkpointed."""
-    events = B.booking_events(parse_log(log)).dropDuplicates(B.EVENT_COLUMNS)
+    events = B.booking_events(parse_log(log))
     return _start(events, checkpoint, "append", available_now, output=output)
 
 
@@ -99,7 +99,7 @@ def start_reservations(log: DataFrame, blobs: DataFrame, output: str, checkpoint
     Both sides keep their rows in the join state, so a record may arrive any
     time before or after its booking reply.
     """
-    events = B.booking_events(parse_log(log)).dropDuplicates(B.EVENT_COLUMNS)
+    events = B.booking_events(parse_log(log))
     records = B.booking_records(blobs)
     return _start(B.reservations_table(events, records), checkpoint, "append", available_now,
                   output=output)

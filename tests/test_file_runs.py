@@ -62,6 +62,42 @@ def test_day_partitions_rewrite_one_day(spark):
         k: v for k, v in before.items() if k[0] == "2024-01-05"
     }
     assert sum(n for (d, _, _), n in after.items() if d == "2024-01-06") == 1
+    write_day_partitions(day2.limit(0), target, days=["2024-01-06"])
+    emptied = Counter((str(r.log_date), r.table, r.line) for r in read_day_partitions(spark, target).collect())
+    assert emptied == {k: v for k, v in before.items() if k[0] == "2024-01-05"}
+
+
+def test_files_sent_again_from_another_folder_change_nothing(spark):
+    root = tempfile.mkdtemp(prefix="again-")
+    store = IncrementalLogTables(spark, os.path.join(root, "store"))
+    for number, folder in enumerate(("first", "second")):
+        logs, blobs = os.path.join(root, folder, "logs"), os.path.join(root, folder, "blobs")
+        write_gzip_log(logs, "fe-n1-20240105-10.log.gz", LOG_LINES)
+        write_text(blobs, "blob-1.json", BLOB_LINES)
+        assert store.run(logs, blobs) == (1 if number == 0 else None)
+    with pytest.raises(RuntimeError):
+        store.commits.commit(1, {})
+
+
+# Booking-file lines made up to be good or broken JSON.
+@pytest.mark.parametrize("line, records", [
+    ('{"chain_code": "AA"}', 1), (' [{"chain_code": "AA"}, {"chain_code": "BB"}] ', 2), ('{"chain_code": "AA"} trailing', None),
+    ('{"chain_code": "AA"}{"chain_code": "BB"}', None), ('{"chain_code": "AA"},{"chain_code": "BB"}', None),
+    ("{'chain_code': 'AA'}", None), ('[{"chain_code": "AA"}], [{"chain_code": "BB"}]', None), ("", None), ("[]", 0),
+])
+def test_only_whole_json_documents_are_read(spark, line, records):
+    blobs = spark.createDataFrame([("b", 1, line)], "blob_file string, line_no bigint, line string")
+    assert B.booking_records(blobs).count() == (records or 0)
+    assert B.blob_quarantine(blobs).count() == (records is None)
+
+
+def test_events_without_a_confirmation_number_give_no_reservation(spark):
+    miss = "NoConfirmationNumberFound"
+    events = spark.createDataFrame([tuple(miss if c == "confirmation_number" else "x" for c in B.EVENT_COLUMNS)], B.EVENT_COLUMNS)
+    value = {"confirmation_number": miss, "transaction_type": B.SELL}
+    records = spark.createDataFrame([tuple(value.get(c, "y") for c in B.RECORD_COLUMNS)], B.RECORD_COLUMNS)
+    assert B.reservations_table(events, records).count() == 0
+    assert B.chain_mismatches(events, records).count() == 0
 
 
 def test_booking_status_ignores_repeated_batches(spark):
