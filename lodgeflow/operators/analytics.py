@@ -150,6 +150,26 @@ def response_completeness_by_day(classes: DataFrame) -> DataFrame:
     )
 
 
+def truncation_by_host_hour(classes: DataFrame) -> DataFrame:
+    """Responses per log host and file hour that fail their gate, are visibly cut, or both.
+
+    Errors and closed-out answers fail without being cut, so the cut ones show
+    which hosts shorten lines.  A file name of another form is its own host.
+    """
+    name = r"^(.*)-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})\.log\.gz$"
+    usual = F.col("log_file").rlike(name)
+    failed = ~F.when(F.col("is_single"), F.col("room_gate")).otherwise(F.col("hotel_gate"))
+    return classes.groupBy(
+        F.when(usual, F.regexp_extract("log_file", name, 1)).otherwise(F.col("log_file")).alias("host"),
+        F.when(usual, F.regexp_replace("log_file", name, "$2-$3-$4 $5:00:00")).alias("hour_start"),
+    ).agg(
+        F.count(F.lit(1)).alias("responses"),
+        count_if(failed).alias("failed"),
+        count_if(F.col("is_cut")).alias("cut"),
+        count_if(failed & F.col("is_cut")).alias("failed_cut"),
+    )
+
+
 def offers_per_property(single_rs: DataFrame) -> DataFrame:
     return single_rs.groupBy("property_id").agg(
         F.count(F.lit(1)).alias("offer_rows"),

@@ -93,12 +93,17 @@ def single_request_keys(parsed: DataFrame, scope: Scope = ()) -> DataFrame:
     return parsed.where(F.col("is_single")).select(*scope, *KEY).distinct()
 
 
-def response_classes(parsed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """One row per response line position: key, single flag and the two gates."""
+def response_classes(
+    parsed: DataFrame, keys: DataFrame | None = None, carry: Scope = ()
+) -> DataFrame:
+    """One row per response line position: key, single flag and the two gates.
+
+    ``carry`` names parsed columns to keep beside them.
+    """
     keys = single_request_keys(parsed) if keys is None else keys
     responses = (
         parsed.where(F.col("is_response"))
-        .select(*POSITION, *KEY, "room_gate", "hotel_gate")
+        .select(*POSITION, *KEY, "room_gate", "hotel_gate", *carry)
         .dropDuplicates(POSITION)
     )
     flagged = keys.select(*KEY, F.lit(True).alias("_single"))
@@ -108,6 +113,7 @@ def response_classes(parsed: DataFrame, keys: DataFrame | None = None) -> DataFr
         F.coalesce(F.col("_single"), F.lit(False)).alias("is_single"),
         "room_gate",
         "hotel_gate",
+        *carry,
     )
 
 

@@ -61,6 +61,13 @@ def hotel_gate(line: Column) -> Column:
     return line.contains("<HotelStay") & line.contains("</HotelStays>") & line.contains("TimeSpan")
 
 
+def visibly_cut(line: Column) -> Column:
+    """A room or hotel list opens in the line and does not close."""
+    return (line.contains("<RoomStays") & ~line.contains("</RoomStays>")) | (
+        line.contains("<HotelStays") & ~line.contains("</HotelStays>")
+    )
+
+
 def room_pieces(line: Column) -> Column:
     """Text after the first ``<RoomStays`` up to the next one or the end, split on
     ``</RoomStay>`` after trailing runs of it are removed."""
@@ -91,7 +98,8 @@ def parse_log(log: DataFrame) -> DataFrame:
     """One narrow row per relevant line row (copies included) with every parsed field.
 
     Columns: position, kind flags, the line fields of ``LINE_FIELD_COLUMNS``,
-    ``is_single`` (single-hotel request), ``room_gate``, ``hotel_gate``, ``rooms``
+    ``is_single`` (single-hotel request), ``room_gate``, ``hotel_gate``, ``is_cut``
+    (a response whose list does not close), ``rooms``
     and ``hotels`` (arrays of fragment structs, null where the gate fails).
 
     Values used by several fields (the correlation tag, the SAP tag and the
@@ -140,6 +148,7 @@ def parse_log(log: DataFrame) -> DataFrame:
         (F.col("is_request") & is_single_request(line)).alias("is_single"),
         "room_gate",
         "hotel_gate",
+        (F.col("is_response") & visibly_cut(line)).alias("is_cut"),
         F.transform(room_fragment_texts(F.col("_room_pieces")), _room_struct).alias("rooms"),
         F.transform(F.col("_hotel_pieces"), _hotel_struct).alias("hotels"),
     )

@@ -70,10 +70,13 @@ def guest_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_completeness_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    p = parsed(spark, folder)
-    classes = A.response_classes(p)
-    times = p.where(F.col("is_response")).select(*POSITION, "generate_time").dropDuplicates(POSITION)
-    return AN.response_completeness_by_day(classes.join(times, POSITION))
+    classes = A.response_classes(parsed(spark, folder), carry=["generate_time"])
+    return AN.response_completeness_by_day(classes)
+
+
+def truncation_by_host_hour(spark: SparkSession, folder: str) -> DataFrame:
+    classes = A.response_classes(parsed(spark, folder), carry=["is_cut"])
+    return AN.truncation_by_host_hour(classes)
 
 
 def offers_per_property(spark: SparkSession, folder: str) -> DataFrame:
