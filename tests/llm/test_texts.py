@@ -89,8 +89,8 @@ def _counts(text):
 
 def test_quality_counts_and_common_lines(spark):
     rng = random.Random(5)
-    plain = lambda n: " ".join(str(rng.random())[2:7] for _ in range(n))
-    frame = "Log in to read all 100 offers of this site today and tomorrow and the day after " * 4
+    plain = lambda n: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(n))
+    frame = "All 100 offers " + " ".join(f"menu{a}{b}" for a in "abcdefg" for b in "abcdefghij")
     texts = [None, "", "\n \n", "a b c a b c a", "x y z x y", "a b c\x0bd", "l\nl\n l\nl", "<#>|" * 3, "q " * 200, plain(80)]
     rows = [(k, text, "host") for k, text in enumerate(texts)]
     # Forty texts of a host are a frame of common lines and little else; forty others have it beside their own text.
@@ -134,6 +134,8 @@ def test_licenses(spark):
         "Licensed under CC BY-NC 4.0.", None, "", "license mit", "mit", "a b",
         "x " * 50 + "Redistribution and use in source and (both) binary forms, with or without any modification, are permitted "
         "provided that the following conditions are met: " + "y " * 50,
+        "Redistribution and use in source and (both) binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met",
     ]
     docs = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string").withColumn("labels", F.lit(1))
     found = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in scan_licenses(docs).collect()}
@@ -141,7 +143,8 @@ def test_licenses(spark):
         0: (5, 1, 3, 3, "mit", "mit"), 1: (7, 3, 0, 5, "apache,mit", "apache,mit"), 2: (5, 1, 2, 2, "gpl", "gpl"),
         3: (7, 0, None, None, "", "cc-by-nc"), 4: (0, 0, None, None, "", ""), 5: (0, 0, None, None, "", ""),
         6: (2, 0, None, None, "", ""), 7: (1, 0, None, None, "", ""), 8: (2, 0, None, None, "", ""),
-        9: (126, 0, None, None, "", "bsd"), None: (5, 1, 3, 3, "mit", "mit"),
+        # Two added words leave less of this short wording than a span must hold; one leaves enough.
+        9: (123, 0, None, None, "", ""), 10: (22, 0, None, None, "", "bsd"), None: (5, 1, 3, 3, "mit", "mit"),
     }
 
 
