@@ -30,10 +30,8 @@ from lodgeflow.operators.routing import POSITION
 KEY = ["dcx_id", "seq_nb"]
 Scope = tuple[str, ...] | list[str]
 
-# Every line without a full correlation tag carries one of these two keys, so
-# each may hold a large share of all rows.  Joins on the key split them over
-# SALTS partitions; the key side repeats only these two keys once per salt.
-SALTS = 64
+# Every line without a full correlation tag carries one of two keys, so each may
+# hold a large share of all rows.
 _SALT = "_salt"
 
 
@@ -42,25 +40,31 @@ def shared_miss_key() -> Column:
     return F.col("dcx_id").isin(FS.NO_DCX_ID, FS.ODD_TAG) & (F.col("seq_nb") == F.lit(FS.NO_SEQ_NB))
 
 
-def key_join(rows: DataFrame, keys: DataFrame, how: str, scope: Scope = ()) -> DataFrame:
-    """Join ``rows`` to distinct ``keys`` on the correlation key, splitting hot keys.
+def split_join(rows: DataFrame, others: DataFrame, on: list[str], hot: Column, how: str) -> DataFrame:
+    """Join ``rows`` to ``others`` on the columns ``on``, splitting the keys for which ``hot`` holds.
 
-    Rows with a shared miss-value key get a salt from a hash of the whole row
-    (deterministic, so a retried task gets the same salt); the key side repeats
-    those keys once per salt.  Any other key keeps salt 0, so each row still
-    meets at most one key row and semi, anti and left joins keep their meaning.
+    Rows with a hot key get a salt from a hash of the whole row (deterministic, so
+    a retried task gets the same salt), one for each shuffle partition of the
+    session; the other side repeats its hot rows once per salt.  All other keys
+    keep salt 0, so every pair meets once and semi, anti and left joins keep their
+    meaning.
     """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(
         _SALT,
-        F.when(shared_miss_key(), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(SALTS)))
+        F.when(hot, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts)))
         .otherwise(F.lit(0)).cast("int"),
     )
-    spread_keys = keys.withColumn(
+    repeated = others.withColumn(
         _SALT,
-        F.explode(F.when(shared_miss_key(), F.sequence(F.lit(0), F.lit(SALTS - 1)))
-                  .otherwise(F.array(F.lit(0)))),
+        F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     )
-    return salted.join(spread_keys, [*scope, *KEY, _SALT], how).drop(_SALT)
+    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+
+
+def key_join(rows: DataFrame, keys: DataFrame, how: str, scope: Scope = ()) -> DataFrame:
+    """Join ``rows`` to distinct ``keys`` on the correlation key, splitting the shared miss keys."""
+    return split_join(rows, keys, [*scope, *KEY], shared_miss_key(), how)
 
 
 SINGLE_RQ_CLASS = "isSingleRQ"
@@ -77,7 +81,7 @@ def classified_requests(parsed: DataFrame, dedupe: bool = True, scope: Scope = (
     rows = parsed.where(F.col("is_request")).select(
         *scope, *POSITION, "is_single", *REQUEST_COLUMNS
     )
-    return rows.dropDuplicates(POSITION) if dedupe else rows
+    return rows.distinct() if dedupe else rows
 
 
 def request_table(classified: DataFrame, single: bool, scope: Scope = ()) -> DataFrame:
@@ -104,7 +108,7 @@ def response_classes(
     responses = (
         parsed.where(F.col("is_response"))
         .select(*POSITION, *KEY, "room_gate", "hotel_gate", *carry)
-        .dropDuplicates(POSITION)
+        .distinct()
     )
     flagged = keys.select(*KEY, F.lit(True).alias("_single"))
     return key_join(responses, flagged, "left").select(

@@ -156,7 +156,7 @@ def parse_log(log: DataFrame) -> DataFrame:
 
 def parsed_log_lines(log: DataFrame) -> DataFrame:
     """One typed row per relevant line position."""
-    return parse_log(log).select(*PARSED_LINE_COLUMNS).dropDuplicates(POSITION)
+    return parse_log(log).select(*PARSED_LINE_COLUMNS).distinct()
 
 
 def correlation_keys(log: DataFrame) -> DataFrame:

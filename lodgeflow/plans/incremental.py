@@ -7,9 +7,9 @@ nothing visible and is simply run again; input already consumed by a committed
 run is skipped, so a repeated batch changes nothing.
 
 * ``IncrementalLogTables`` parses only log and booking files not processed
-  before and rebuilds the five output tables from the stored narrow rows of all
-  committed runs, so a response whose request arrives in a later batch moves to
-  the single-hotel table.
+  before and adds their rows to the stored parts of the five output tables.
+  Readers match responses with the requests of all committed runs, so a response
+  whose request arrives in a later batch moves to the single-hotel table.
 * ``write_day_partitions`` stores the four availability tables per log day in
   day partitions; rewriting a day replaces only that day's partition.
 * ``BookingStatusStore`` upserts per-confirmation counts from each batch of
@@ -23,11 +23,13 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgeflow.operators import availability as A
 from lodgeflow.operators import bookings as B
 from lodgeflow.operators.parse import parse_log
-from lodgeflow.plans.log_tables import output_tables, rendered_tables
+from lodgeflow.plans.growing_tables import settled_tables, table_parts
+from lodgeflow.plans.log_tables import RESERVATIONS, rendered_tables
 from lodgeflow.sources import fs, tables
 from lodgeflow.sources.files import delimited_line, scan_booking_file, scan_gzip_logs
 from lodgeflow.sources.scratch import scratch_dir
@@ -58,10 +60,6 @@ class CommitLog:
             raise RuntimeError(f"run {run} could not be committed: {target}")
 
 
-def _file_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    return sorted(n for n in fs.list_names(spark, folder) if n.endswith(suffix))
-
-
 class IncrementalLogTables:
     """The five output tables over all log and booking files received so far."""
 
@@ -84,54 +82,58 @@ class IncrementalLogTables:
         Returns the committed run number, or None when there was nothing new.
         """
         committed = self.commits.runs()
-        seen = {f.rsplit("/", 1)[-1] for m in committed.values() for f in m["log_files"] + m["booking_files"]}
-        logs = _file_names(self.spark, log_folder, log_suffix)
-        blobs = _file_names(self.spark, booking_folder, booking_suffix)
-        new_logs = [f"{log_folder.rstrip('/')}/{name}" for name in logs if name not in seen]
-        new_blobs = [f"{booking_folder.rstrip('/')}/{name}" for name in blobs if name not in seen]
+        new_logs = self._new_files(log_folder, log_suffix, committed)
+        new_blobs = self._new_files(booking_folder, booking_suffix, committed)
         if not new_logs and not new_blobs:
             return None
         run = max(committed) + 1 if committed else 1
         spark = self.spark
         if new_logs:
-            parse_log(scan_gzip_logs(spark, new_logs)).write.mode("overwrite").parquet(
-                self._path("parsed", run)
-            )
+            parse_log(scan_gzip_logs(spark, new_logs)).write.mode("overwrite").parquet(self._path("parsed", run))
+            parsed = spark.read.parquet(self._path("parsed", run))
+            for part, rows in _log_parts(parsed).items():
+                rows.write.mode("overwrite").parquet(self._path(part, run))
         if new_blobs:
             B.booking_records(scan_booking_file(spark, new_blobs)).write.mode("overwrite").parquet(
                 self._path("records", run)
             )
-        manifests = dict(committed)
-        manifests[run] = {"log_files": new_logs, "booking_files": new_blobs}
-        log_runs = sorted(r for r, m in manifests.items() if m["log_files"])
-        blob_runs = sorted(r for r, m in manifests.items() if m["booking_files"])
-        parsed = self._read_runs("parsed", log_runs, _parsed_schema(spark))
-        records = self._read_runs("records", blob_runs, RECORD_SCHEMA)
-        rendered_tables(output_tables(parsed, records, dedupe=False)).write.mode("overwrite").parquet(
-            self._path("tables", run)
-        )
-        self.commits.commit(run, {"run": run, "log_files": new_logs, "booking_files": new_blobs})
+        names = [(path.rsplit("/", 1)[-1],) for path in new_logs + new_blobs]
+        spark.createDataFrame(names, FILE_SCHEMA).write.mode("overwrite").parquet(self._path("files", run))
+        self.commits.commit(run, {"run": run, "logs": bool(new_logs), "bookings": bool(new_blobs)})
         return run
 
-    def _read_runs(self, part: str, runs: list[int], schema: str) -> DataFrame:
+    def _new_files(self, folder: str, suffix: str, committed: dict[int, dict]) -> list[str]:
+        """Paths of the files in ``folder`` whose names no committed run has processed."""
+        names = [(name,) for name in fs.list_names(self.spark, folder) if name.endswith(suffix)]
+        arrived = self.spark.createDataFrame(names, FILE_SCHEMA)
+        new = arrived.join(self._read_runs("files", sorted(committed), FILE_SCHEMA), "name", "left_anti")
+        return sorted(f"{folder.rstrip('/')}/{row.name}" for row in new.collect())
+
+    def _read_runs(self, part: str, runs: list[int], schema: str | StructType) -> DataFrame:
         if not runs:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*[self._path(part, r) for r in runs])
+        return self.spark.read.schema(schema).parquet(*[self._path(part, r) for r in runs])
 
     def read(self) -> DataFrame:
-        """The tables of the latest committed run, as (table, line)."""
+        """The five tables over all committed runs, as (table, line)."""
         runs = self.commits.runs()
-        if not runs:
-            return self.spark.createDataFrame([], "table string, line string")
-        return self.spark.read.parquet(self._path("tables", max(runs)))
+        log_runs = sorted(r for r, m in runs.items() if m["logs"])
+        blob_runs = sorted(r for r, m in runs.items() if m["bookings"])
+        nothing = parse_log(self.spark.createDataFrame([], "log_file string, line_no bigint, line string"))
+        parts = {part: self._read_runs(part, log_runs, rows.schema) for part, rows in _log_parts(nothing).items()}
+        stored = settled_tables(parts)
+        stored[RESERVATIONS] = B.reservations_table(
+            parts["events"].distinct(), self._read_runs("records", blob_runs, RECORD_SCHEMA)
+        )
+        return rendered_tables(stored)
 
 
-RECORD_SCHEMA = ", ".join(f"{c} string" for c in B.RECORD_COLUMNS)
+def _log_parts(parsed: DataFrame) -> dict[str, DataFrame]:
+    return {**table_parts(parsed), "events": B.booking_events(parsed)}
 
 
-def _parsed_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], "log_file string, line_no bigint, line string")
-    return parse_log(empty).schema
+FILE_SCHEMA = "name string"
+RECORD_SCHEMA = ", ".join(f"{c} string" for c in B.RECORD_COLUMNS)
 
 
 # Day partitions ----------------------------------------------------------------------------

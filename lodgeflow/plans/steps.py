@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.functions import fields as FS
 from lodgeflow.operators import availability as A
 from lodgeflow.operators import bookings as B
 from lodgeflow.operators import parse as P
@@ -33,7 +34,7 @@ def _lines(df: DataFrame) -> DataFrame:
 
 
 def _line_fields(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    return P.parse_log(_log(spark, folder)).select(*POSITION, *columns).dropDuplicates(POSITION)
+    return P.parse_log(_log(spark, folder)).select(*POSITION, *columns).distinct()
 
 
 # Filters and routing -------------------------------------------------------------------------
@@ -208,12 +209,14 @@ JOINED_BOOKING_COLUMNS = [
 
 def join_bookings_to_blobs(spark: SparkSession, folder: str) -> DataFrame:
     """Every booking record paired with every booking event of the same confirmation number,
-    before the sell filter."""
+    before the sell filter.  Events without a confirmation number share one value, which is split."""
     records = B.booking_records(tables.booking_blobs(spark, folder)).withColumnRenamed(
         "chain_code", "record_chain_code"
     )
     events = B.booking_events(P.parse_log(_log(spark, folder)))
-    return records.join(events, "confirmation_number", "inner").select(*JOINED_BOOKING_COLUMNS)
+    missing = F.col("confirmation_number") == F.lit(FS.CONFIRMATION_NUMBER.miss)
+    joined = A.split_join(events, records, ["confirmation_number"], missing, "inner")
+    return joined.select(*JOINED_BOOKING_COLUMNS)
 
 
 # Aggregations and outputs -------------------------------------------------------------------

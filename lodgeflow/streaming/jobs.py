@@ -19,22 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgeflow.functions.times import is_real_time, time_ntz
-from lodgeflow.operators import availability as A
 from lodgeflow.operators import bookings as B
 from lodgeflow.operators.analytics import known_dcx
-from lodgeflow.operators.parse import (
-    HOTEL_OFFER_COLUMNS,
-    ROOM_OFFER_COLUMNS,
-    parse_log,
-)
+from lodgeflow.operators.parse import parse_log
 from lodgeflow.operators.routing import POSITION
-from lodgeflow.plans.log_tables import (
-    REQUESTS_MULTI,
-    REQUESTS_SINGLE,
-    RESPONSES_MULTI,
-    RESPONSES_SINGLE,
-)
-from lodgeflow.sources.files import render_delimited
+from lodgeflow.plans.growing_tables import PARTS, settled_tables, table_parts
+from lodgeflow.plans.log_tables import rendered_tables
 
 LOG_SCHEMA = "log_file string, line_no bigint, line string"
 BLOB_SCHEMA = "blob_file string, line_no bigint, line string"
@@ -197,57 +187,27 @@ def _store(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _keyed_lines(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    return df.select(*A.KEY, F.lit(table).alias("table"), F.concat_ws(",", *columns).alias("line"))
-
-
 def start_log_tables(spark: SparkSession, log: DataFrame, store: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Maintain the four availability tables incrementally under ``store``.
 
-    Each micro-batch appends its parsed lines (distinct positions) and its
-    request rows, then rebuilds the response rows of every correlation key the
-    batch touched, from all parsed responses of those keys and the current set
-    of single-hotel keys.  A key's rows from its latest rebuild replace older
-    ones, so a response first written as multi-hotel moves to the single table
-    when its request arrives later.
+    Each micro-batch adds the rows of its own lines (distinct positions) to the
+    stored parts of the tables and leaves earlier ones alone.  Readers match
+    responses with the requests of all batches, so a response moves to the single
+    table when its request arrives later.
     """
     parsed = parse_log(log).dropDuplicates(POSITION)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(_store(store, "parsed"), batch_id))
-        all_parsed = spark.read.parquet(_store(store, "parsed")).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        mine = spark.read.parquet(_batch_path(_store(store, "parsed"), batch_id))
-
-        requests = A.classified_requests(mine, dedupe=False)
-        tables = {
-            REQUESTS_SINGLE: A.request_table(requests, single=True),
-            REQUESTS_MULTI: A.request_table(requests, single=False),
-        }
-        rq = [render_delimited(df).select(F.lit(n).alias("table"), "line") for n, df in tables.items()]
-        rq[0].unionByName(rq[1]).write.mode("overwrite").parquet(
-            _batch_path(_store(store, "requests"), batch_id)
-        )
-
-        touched = mine.where(F.col("is_single") | F.col("is_response")).select(*A.KEY).distinct()
-        affected = A.key_join(all_parsed, touched, "left_semi")
-        keys = A.key_join(A.single_request_keys(all_parsed), touched, "left_semi")
-        single = A.single_avail_responses_table(affected, keys)
-        multi = A.multi_avail_responses_table(affected, keys)
-        keyed = _keyed_lines(single, RESPONSES_SINGLE, ROOM_OFFER_COLUMNS).unionByName(
-            _keyed_lines(multi, RESPONSES_MULTI, HOTEL_OFFER_COLUMNS)
-        )
-        keyed.write.mode("overwrite").parquet(_batch_path(_store(store, "responses"), batch_id))
-        touched.write.mode("overwrite").parquet(_batch_path(_store(store, "touched"), batch_id))
+        lines = _batch_path(_store(store, "parsed"), batch_id)
+        batch.write.mode("overwrite").parquet(lines)
+        for part, rows in table_parts(spark.read.parquet(lines)).items():
+            rows.write.mode("overwrite").parquet(_batch_path(_store(store, part), batch_id))
 
     return _start(parsed, checkpoint, "append", available_now, sink=sink)
 
 
 def read_log_tables(spark: SparkSession, store: str) -> DataFrame:
-    """The four tables as (table, line): all request rows, and the response rows of
-    each key's latest rebuild."""
-    requests = spark.read.parquet(_store(store, "requests")).select("table", "line")
-    touched = spark.read.parquet(_store(store, "touched"))
-    latest = touched.groupBy(*A.KEY).agg(F.max(BATCH).alias(BATCH))
-    responses = A.key_join(spark.read.parquet(_store(store, "responses")), latest, "left_semi", scope=[BATCH])
-    return requests.unionByName(responses.select("table", "line"))
+    """The four tables over all batches, as (table, line)."""
+    parts = {part: spark.read.parquet(_store(store, part)).drop(BATCH) for part in PARTS}
+    return rendered_tables(settled_tables(parts))

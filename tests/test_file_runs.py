@@ -45,6 +45,8 @@ def test_incremental_runs_equal_one_run(spark):
     write_gzip_log(logs, "fe-n1-20240105-10.log.gz", LOG_LINES[:5])
     write_text(blobs, "blob-2.json", BLOB_LINES[3:])
     assert store.run(logs, blobs) == 2
+    # The second run holds requests only, so it stores no offers again.
+    assert spark.read.parquet(os.path.join(root, "store", "rooms", "run=2")).count() == 0
     assert Counter((r.table, r.line) for r in store.read().collect()) == expected_lines()
 
 

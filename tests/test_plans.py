@@ -36,3 +36,11 @@ def test_relevance_filter_and_pruning_reach_the_scan(spark, data_dir):
     assert "ReadSchema: struct<log_file:string,line_no:bigint,line:string>" in text
     events = bookings.booking_events(spark, os.path.join(data_dir, "sf0.001"))
     assert "ReadSchema: struct<line:string>" in plan_text(events)
+
+
+@pytest.mark.parametrize("job", [
+    availability.parsed_log_lines, availability.single_avail_requests, availability.multi_avail_requests,
+], ids=lambda j: j.__name__)
+def test_copies_of_lines_are_dropped_by_hashing(spark, data_dir, job):
+    text = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert "HashAggregate" in text and "SortAggregate" not in text
