@@ -35,7 +35,8 @@ PREDICTIONS = "doc_id long, lang_pred string, score double, sure boolean"
 def letters(text: str | None) -> str:
     """The lower-case words of a text with one space around each; empty without a letter."""
     words = re.sub(r"[\W\d_]+", " ", text or "").strip().lower()
-    return f" {words} " if words else ""
+    # Fractions and other numerals pass the pattern but are no letters.
+    return f" {words} " if any(map(str.isalpha, words)) else ""
 
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:

@@ -111,10 +111,10 @@ def decode(features: list[list[str]], model: Model) -> list[int]:
 
 
 def main_text(page: str | None, model: Model) -> str:
-    """The main blocks of a page in their order, one on each line."""
+    """The main blocks of a page in their order, an empty line between them."""
     blocks = leaf_blocks(page or "")
     labels = decode([block_features(block) for block in blocks], model)
-    return "\n".join(block.text for block, label in zip(blocks, labels, strict=True) if label)
+    return "\n\n".join(block.text for block, label in zip(blocks, labels, strict=True) if label)
 
 
 def learn_model() -> Model:
@@ -131,7 +131,7 @@ def _texts(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
 def extract_main_text(pages: DataFrame, model: Model | None = None) -> DataFrame:
     """(page_id, url, text, n_chars) for each row of ``pages`` (page_id, url, html).
 
-    text holds the article with its headings, one block on each line: no menus,
+    text holds the article with its headings, an empty line between blocks: no menus,
     headers, footers, sidebars, notices, adverts, forms, scripts or comments of
     readers.  White space inside a block is one space.  Null html, or a page
     without main text, gives an empty text.  n_chars counts code points.

@@ -73,7 +73,7 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
 def test_main_text_of_a_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (3, "v", ""), (4, "w", "<article><p>x")], "page_id long, url string, html string")
     found = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(pages.withColumn("text", F.lit(1))).collect()}
-    text = "A & B\nFirst bold line. Next one.\nUnclosed second paragraph of the text.\nLast paragraph of this article."
+    text = "A & B\n\nFirst bold line. Next one.\n\nUnclosed second paragraph of the text.\n\nLast paragraph of this article."
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("x", 1)}
 
 
