@@ -49,3 +49,13 @@ def rows_with_keys(docs: DataFrame) -> DataFrame:
 def same_row() -> Column:
     """Joins ``rows_with_keys`` with results that hold doc_id and text_hash."""
     return F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_hash") == F.col("text_hash"))
+
+
+def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id and text_hash are in ``gone``.
+
+    The keys are stored first, so Spark knows their size: it sends them to every
+    task below its broadcast threshold, and shuffles the texts only beyond it.
+    """
+    gone = store(gone.select("doc_id", "text_hash").distinct(), "rejected-rows")
+    return rows_with_keys(docs).join(gone, same_row(), "left_anti").select("doc.*")

@@ -103,16 +103,17 @@ def _name_documents(parts: DataFrame) -> DataFrame:
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of identical texts, the one with the largest doc_id, with all its columns."""
     groups = duplicate_groups(docs).where("group_size > 1")
-    gone = groups.where("not kept").select("doc_id", "text_sha256").distinct()
     # Rows repeated with one doc_id and text share a key with the row of them that stays.
-    again = groups.where("kept").join(
-        gone.select(F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_sha")),
-        F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_sha256") == F.col("gone_sha")), "left_semi",
-    ).select("doc_id", "text_sha256")
+    keys = groups.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
+    # Stored, so Spark knows the size and shuffles no texts for a join with few keys.
+    keys = store(keys.where("n > 1 or not stays"), "duplicate-rows")
     rows = docs.select(
         F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"),
         F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("sha"),
     )
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256"))
-    once = rows.join(again, same, "left_semi").dropDuplicates(["id", "sha"])
-    return rows.join(gone, same, "left_anti").union(once).select("doc.*")
+    left = rows.join(keys, same, "left_anti")
+    repeated = keys.where("stays")
+    if not repeated.isEmpty():
+        left = left.union(rows.join(repeated, same, "left_semi").dropDuplicates(["id", "sha"]))
+    return left.select("doc.*")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.common import rows_with_keys, same_row, store
+from lodgeflow.llm.common import store, without_rows
 from lodgeflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -256,5 +256,4 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     groups = near_duplicate_groups(docs, percent).where("group_key is not null").withColumn("rank", rank)
     first = groups.groupBy("group_key").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
-    gone = groups.join(first, "group_key").where("rank <> first").select("doc_id", "text_hash").distinct()
-    return rows_with_keys(docs).join(gone, same_row(), "left_anti").select("doc.*")
+    return without_rows(docs, groups.join(first, "group_key").where("rank <> first"))

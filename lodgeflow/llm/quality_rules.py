@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.common import WHITE_SPACE, rows_with_keys, same_row, split_words, store
+from lodgeflow.llm.common import WHITE_SPACE, split_words, store, without_rows
 
 LEAST_WORDS = 50
 #: Percentage of words in repeated three-word windows above which a text is rejected.
@@ -129,5 +129,4 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with all their columns and whole texts."""
-    gone = judge_documents(docs).where("not kept").select("doc_id", "text_hash").distinct()
-    return rows_with_keys(docs).join(gone, same_row(), "left_anti").select("doc.*")
+    return without_rows(docs, judge_documents(docs).where("not kept"))
