@@ -18,7 +18,7 @@ from lodgeflow.llm.near_duplicates import near_duplicate_groups
 from lodgeflow.llm.packing import pack_sequences
 from lodgeflow.llm.page_text import extract_main_text
 from lodgeflow.llm.quality_rules import judge_documents
-from lodgeflow.llm.quality_score import learn_classes, score_quality
+from lodgeflow.llm.quality_score import learn_classes, measure_texts, score_quality
 from lodgeflow.sources.tables import read_table
 
 
@@ -67,7 +67,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document, learned from the labels of three quarters of them."""
-    docs = documents(spark, folder)
+    measured = measure_texts(documents(spark, folder))
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    classes = learn_classes(docs.where(~held_out(4, 2)).select("doc_id", "text").join(labels, "doc_id"))
-    return score_quality(docs, classes).withColumn("held_out", held_out(4, 2))
+    classes = learn_classes(measured.where(~held_out(4, 2)).join(labels, "doc_id"))
+    return score_quality(measured, classes).withColumn("held_out", held_out(4, 2))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.common import store
+
 #: Shares of the pooled covariance and of its diagonal in each class's covariance.
 POOLED, DIAGONAL = 0.1, 0.05
 #: Score from which a document is predicted to be good.
@@ -65,11 +67,33 @@ def statistics(text: str | None) -> list[float]:
     ]
 
 
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [statistics(text.as_py()) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "statistics"]
+        )
+
+
+def measure_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, statistics) for each row of ``docs`` (doc_id, text); null text counts as empty.
+
+    The rows are stored, so each text is read once, and joins with labels and the
+    scoring move a dozen numbers and no text.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return store(rows.mapInArrow(_measured, "doc_id long, statistics array<double>"), "text-statistics")
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.array(column.to_pylist(), float).reshape(-1, N_FEATURES)
+
+
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count, sums and sums of products of the statistics by label, one row for each batch and label."""
     for batch in batches:
         label = np.array(batch.column(1).to_pylist(), int)
-        rows = np.array([statistics(text.as_py()) for text in batch.column(0)]).reshape(-1, N_FEATURES)
+        rows = _matrix(batch.column(0))
         found = [(int(k), rows[label == k]) for k in np.unique(label)]
         yield pa.RecordBatch.from_arrays(
             [
@@ -83,13 +107,13 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_classes(labelled: DataFrame) -> list[Class]:
-    """The two classes, 0 and 1, from rows of (text, quality); other labels are left out.
+    """The two classes, 0 and 1, from rows of (statistics, quality); other labels are left out.
 
     Only counts, sums and products reach the driver.  A class without rows is as
     the other one, so that every score is 0.5.
     """
     schema = "label long, n long, sums array<double>, products array<double>"
-    rows = labelled.where("quality in (0, 1)").select("text", F.col("quality").cast("int"))
+    rows = labelled.where("quality in (0, 1)").select("statistics", F.col("quality").cast("int"))
     places = rows.mapInArrow(_moments, schema).select(
         "label", "n", F.posexplode(F.concat("sums", "products")).alias("place", "value")
     )
@@ -131,18 +155,17 @@ def _log_density(x: np.ndarray, kind: Class) -> np.ndarray:
 
 def _scores(batches: Iterator[pa.RecordBatch], classes: list[Class]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        x = np.array([statistics(text.as_py()) for text in batch.column(1)]).reshape(-1, N_FEATURES)
+        x = _matrix(batch.column(1))
         lead = (_log_density(x, classes[1]) - _log_density(x, classes[0])) / TEMPERATURE
         score = 1 / (1 + np.exp(-np.clip(lead, -500, 500)))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], ["doc_id", "score"])
 
 
-def score_quality(docs: DataFrame, classes: list[Class]) -> DataFrame:
-    """(doc_id, score, predicted) for each row of ``docs`` (doc_id, text).
+def score_quality(measured: DataFrame, classes: list[Class]) -> DataFrame:
+    """(doc_id, score, predicted) for each row of ``measured``, a result of ``measure_texts``.
 
-    The score is between 0 and 1 and higher where the good class is likelier; null
-    text counts as empty.  predicted is 1 from a score of ``GOOD``.
+    The score is between 0 and 1 and higher where the good class is likelier.
+    predicted is 1 from a score of ``GOOD``.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    scores = rows.mapInArrow(partial(_scores, classes=classes), SCORES)
+    scores = measured.select("doc_id", "statistics").mapInArrow(partial(_scores, classes=classes), SCORES)
     return scores.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

@@ -14,7 +14,7 @@ from lodgeflow.llm.licenses import scan_licenses
 from lodgeflow.llm.page_samples import labelled_pages
 from lodgeflow.llm.page_text import decode, extract_main_text, labelled_chain, learn_model
 from lodgeflow.llm.quality_rules import good_documents, judge_documents
-from lodgeflow.llm.quality_score import learn_classes, score_quality
+from lodgeflow.llm.quality_score import learn_classes, measure_texts, score_quality
 
 
 def _sha(text):
@@ -116,7 +116,7 @@ def test_languages_of_held_out_texts(spark):
     sounds = {"aa": "ka lo mi nu".split(), "bb": "stra pfen dich ung".split(), "cc": "eau ille oix que".split()}
     text = lambda lang, n: " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(n))
     rows = [(k, text(lang, rng.randint(8, 300)), lang) for k, lang in enumerate(rng.choices(list(sounds), k=300))]
-    rows += [(900, None, "aa"), (901, "", "aa"), (902, "12 !?", "bb"), (903, text("cc", 20_000), None), (None, text("bb", 50), None)]
+    rows += [(900, None, "aa"), (901, "", "aa"), (902, "12 ½ !?", "bb"), (903, text("cc", 20_000), None), (None, text("bb", 50), None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in identify_languages(docs).collect()}
     assert len(found) == len(rows)
@@ -155,12 +155,14 @@ def test_quality_scores_of_held_out_texts(spark):
     poor = lambda: rng.choice([" | ".join(word() for _ in range(30)), "BUY NOW!! " * 40, "$$$ ### " + word()])
     rows = [(k, good() if k % 2 else poor(), k % 2) for k in range(400)]
     docs = spark.createDataFrame([*rows, (900, None, None), (901, "", 3), (None, good(), None)], "doc_id long, text string, quality int")
-    found = {r.doc_id: r for r in score_quality(docs, learn_classes(docs.where("doc_id < 200"))).collect()}
+    measured = measure_texts(docs)
+    labelled = measured.join(docs.select("doc_id", "quality"), "doc_id").where("doc_id < 200")
+    found = {r.doc_id: r for r in score_quality(measured, learn_classes(labelled)).collect()}
     assert len(found) == 403
     held = [found[k].predicted == k % 2 for k in range(200, 400)]
     assert sum(held) / len(held) > 0.95
     assert all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.7) for r in found.values())
-    assert {r.score for r in score_quality(docs, learn_classes(docs.limit(0))).collect()} == {0.5}
+    assert {r.score for r in score_quality(measured, learn_classes(labelled.limit(0))).collect()} == {0.5}
 
 
 @pytest.mark.parametrize("operator", [judge_documents, scan_licenses, identify_languages])
