@@ -190,13 +190,17 @@ def rate_code_mix_by_chain(single_rs: DataFrame) -> DataFrame:
     )
 
 
-def stay_length_by_city(offers: DataFrame) -> DataFrame:
+def _stays(offers: DataFrame) -> DataFrame:
+    """(city_code, arrival, departure) of each distinct search with two real dates and a city."""
     stays = offers.select(*KEY, "city_code", "checkin_date", "checkout_date").distinct()
-    ci, co = real_date(F.col("checkin_date")), real_date(F.col("checkout_date"))
-    valid = stays.where(
-        ci.isNotNull() & co.isNotNull() & (F.col("city_code") != F.lit(FS.CITY_CODE.miss))
-    ).select("city_code", F.datediff(co, ci).alias("nights"))
-    return valid.groupBy("city_code").agg(
+    return stays.select(
+        "city_code", real_date(F.col("checkin_date")).alias("arrival"), real_date(F.col("checkout_date")).alias("departure")
+    ).where(F.col("arrival").isNotNull() & F.col("departure").isNotNull() & (F.col("city_code") != F.lit(FS.CITY_CODE.miss)))
+
+
+def stay_length_by_city(offers: DataFrame) -> DataFrame:
+    nights = F.datediff("departure", "arrival").alias("nights")
+    return _stays(offers).select("city_code", nights).groupBy("city_code").agg(
         F.count(F.lit(1)).alias("stays"),
         F.avg("nights").cast("double").alias("avg_nights"),
         F.min("nights").cast("int").alias("min_nights"),
@@ -204,6 +208,27 @@ def stay_length_by_city(offers: DataFrame) -> DataFrame:
     )
 
 
+def stay_night_demand(offers: DataFrame) -> DataFrame:
+    """Searches whose stay covers a night, by city and night.
+
+    Arrivals and departures are counted by day before they are summed up, so the
+    work grows with the searches and the nights of the result, not with their product.
+    """
+    changes = _stays(offers).where("departure > arrival").select(
+        "city_code",
+        F.inline(F.array(
+            F.struct(F.col("arrival").alias("day"), F.lit(1).alias("change")),
+            F.struct(F.col("departure").alias("day"), F.lit(-1).alias("change")),
+        )),
+    )
+    days = Window.partitionBy("city_code").orderBy("day")
+    levels = changes.groupBy("city_code", "day").agg(F.sum("change").alias("change")).select(
+        "city_code", "day", F.sum("change").over(days).alias("searches"), F.lead("day").over(days).alias("until")
+    )
+    nights = F.explode(F.sequence("day", F.date_sub("until", 1))).alias("night")
+    return levels.where("searches > 0").select("city_code", nights, "searches")
+
+
 def booking_window_by_city(offers: DataFrame) -> DataFrame:
     searches = offers.select(*KEY, "city_code", "checkin_date", "generate_time").distinct()
     ci = real_date(F.col("checkin_date"))

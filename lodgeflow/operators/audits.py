@@ -7,12 +7,12 @@ never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import fields as FS
 from lodgeflow.functions.correlation import correlation_columns
-from lodgeflow.functions.times import epoch_seconds, is_real_time
+from lodgeflow.functions.times import epoch_seconds, is_real_time, real_date
 from lodgeflow.operators.analytics import count_if
 from lodgeflow.operators.routing import POSITION, is_booking_line, is_relevant_line
 
@@ -120,3 +120,33 @@ def log_line_validation(log: DataFrame) -> DataFrame:
     ]
     problems = fields.select(*POSITION, F.explode(F.array_compact(F.array(*checks))).alias("problem"))
     return problems.dropDuplicates(POSITION + ["problem"])
+
+
+def log_coverage_gaps(log: DataFrame) -> DataFrame:
+    """Unbroken runs of hours for which a host has no log file.
+
+    Every host should have a file for each hour between the earliest and the latest
+    file of any host.  A missing file matters because a response whose request is
+    missing counts as one to a request for many hotels.
+    """
+    name = r"^(.+)-([0-9]{4})([0-9]{2})([0-9]{2})-([01][0-9]|2[0-3])\.log\.gz\z"
+    day = real_date(F.regexp_replace("log_file", name, "$2-$3-$4"))
+    hour = F.unix_date(day) * 24 + F.regexp_replace("log_file", name, "$5").try_cast("int")
+    files = log.select("log_file").distinct().where(F.col("log_file").rlike(name))
+    hours = files.select(F.regexp_replace("log_file", name, "$1").alias("host"), hour.alias("hour")).dropna()
+    first, last = (hours.agg(edge("hour")).scalar() for edge in (F.min, F.max))
+    # One more hour after the span closes a run that lasts to its end.
+    closed = hours.union(hours.select("host").distinct().select("host", last + 1))
+    before = F.lag("hour").over(Window.partitionBy("host").orderBy("hour"))
+    runs = closed.select("host", "hour", before.alias("before")).select(
+        "host", F.coalesce(F.col("before") + 1, first).alias("start"), (F.col("hour") - 1).alias("stop")
+    )
+
+    def stamp(hour: str) -> Column:
+        date = F.date_from_unix_date(F.floor(F.col(hour) / 24).cast("int")).cast("string")
+        return F.concat(date, F.lit(" "), F.lpad(F.pmod(F.col(hour), F.lit(24)).cast("string"), 2, "0"), F.lit(":00:00"))
+
+    return runs.where("start <= stop").select(
+        "host", stamp("start").alias("first_missing"), stamp("stop").alias("last_missing"),
+        (F.col("stop") - F.col("start") + 1).cast("long").alias("missing_hours"),
+    )

@@ -17,6 +17,10 @@ def late_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     return AU.late_line_audit(tables.log_lines(spark, folder))
 
 
+def log_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return AU.log_coverage_gaps(tables.log_lines(spark, folder))
+
+
 def line_size_stats(spark: SparkSession, folder: str) -> DataFrame:
     return AU.line_size_stats(tables.log_lines(spark, folder))
 

@@ -92,6 +92,11 @@ def stay_length_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return AN.stay_length_by_city(_offers(parsed(spark, folder), cols))
 
 
+def stay_night_demand(spark: SparkSession, folder: str) -> DataFrame:
+    cols = [*A.KEY, "city_code", "checkin_date", "checkout_date"]
+    return AN.stay_night_demand(_offers(parsed(spark, folder), cols))
+
+
 def booking_window_by_city(spark: SparkSession, folder: str) -> DataFrame:
     cols = [*A.KEY, "city_code", "checkin_date", "generate_time"]
     return AN.booking_window_by_city(_offers(parsed(spark, folder), cols))
