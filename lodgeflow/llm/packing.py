@@ -12,19 +12,21 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 #: Remainders that are shared out together; bounds a task's memory.
 GROUP = 256
+TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's byte pairs were learned: pairs never cross these pieces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,11 +34,29 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def load_encoding(folder: str) -> tiktoken.Encoding:
-    """The byte-pair vocabulary in ``folder``; no string in a text is special."""
+@cache
+def load_encoder(folder: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, those of the tokenizer in ``folder``.
+
+    The ranks of the same vocabulary give these ids several times faster.  They know
+    no special tokens, and white space of about a million characters is too long for
+    the search for pieces, so texts with either go through the tokenizer itself.
+    """
+    tokenizer = Tokenizer.from_file(os.path.join(folder, TOKENIZER))
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    by_ranks = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        if not any(token in text for token in special):
+            try:
+                return by_ranks.encode_to_numpy(text)
+            except ValueError:  # white space that is too long
+                pass
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    return encode
 
 
 def nearly_equal_windows(sizes: list[int], count: int) -> list[list[int]]:
@@ -104,7 +124,7 @@ def fitted_windows(sizes: list[int], capacity: int) -> list[list[tuple[int, int,
 
 
 def _packed(batches: Iterator[pa.RecordBatch], folder: str, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoding = load_encoding(folder)
+    encode = load_encoder(folder)
     sequence = TaskContext.get().partitionId() << 40
     separator = np.array([SEPARATOR], "<u4").tobytes()
     rest: list[tuple] = []
@@ -137,7 +157,7 @@ def _packed(batches: Iterator[pa.RecordBatch], folder: str, capacity: int) -> It
 
     for batch in batches:
         for doc_id, text in zip(*batch.columns, strict=True):
-            ids = encoding.encode_to_numpy(text.as_py() or "").astype("<u4").tobytes() + separator
+            ids = encode(text.as_py() or "").astype("<u4").tobytes() + separator
             whole = len(ids) // 4 // capacity * capacity
             place([[((doc_id.as_py(), ids, 0), start, capacity)] for start in range(0, whole, capacity)])
             if whole < len(ids) // 4:

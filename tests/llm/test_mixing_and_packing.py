@@ -100,13 +100,12 @@ def test_windows_never_exceed_their_capacity(sizes):
 def test_ids_come_back_whole(spark):
     rng = random.Random(6)
     texts = [
-        None, "", " ", "a  b\n\n c\t d ", "it's <|endoftext|> 12,5", "日本語 é x  y", "x" * 30_000,
+        None, "", " ", "a  b\n\n c\t d ", "it's <|endoftext|> 12,5", "日本語 é x  y", "x" * 30_000, "a" + " " * 1_200_000 + "b",
         *(" ".join(str(rng.random())[2:] for _ in range(rng.randint(1, 400))) for _ in range(300)),
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("ids", F.lit(1)).repartition(3)
     pieces = pack_sequences(docs).toPandas().sort_values(["doc_id", "start"])
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, own in pieces.groupby("doc_id"):
         ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
         assert ids == [*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0]
