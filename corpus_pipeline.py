@@ -17,7 +17,7 @@ from lodgeflow.llm.quality_rules import good_documents
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep, without the common lines of their hosts."""
     return good_documents(docs)
 
 

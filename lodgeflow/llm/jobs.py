@@ -17,7 +17,7 @@ from lodgeflow.llm.mixing import mix_sources
 from lodgeflow.llm.near_duplicates import near_duplicate_groups
 from lodgeflow.llm.packing import pack_sequences
 from lodgeflow.llm.page_text import extract_main_text
-from lodgeflow.llm.quality_rules import judge_documents
+from lodgeflow.llm.quality_rules import clean_documents
 from lodgeflow.llm.quality_score import learn_classes, measure_texts, score_quality
 from lodgeflow.sources.tables import read_table
 
@@ -46,8 +46,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of each document and whether the quality rules keep it."""
-    return judge_documents(documents(spark, folder))
+    """Counts of each document, whether the quality rules keep it, and its text without common lines."""
+    return clean_documents(documents(spark, folder))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Two kinds of rules apply.  Counts within a document find texts that are too
 short or repeat themselves.  Across documents, normalised lines are hashed and
 the distinct documents of each host that hold them are counted; lines above the
-limits are menus, notices and other frames, and a document that consists mostly
-of them is depleted.
+limit are menus, notices and other frames.  They are removed, and a document that
+consists mostly of them is depleted.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.common import WHITE_SPACE, split_words, store, without_rows
+from lodgeflow.llm.common import WHITE_SPACE, rows_with_keys, same_row, split_words, store
 
 LEAST_WORDS = 50
 #: Percentage of words in repeated three-word windows above which a text is rejected.
@@ -87,17 +87,39 @@ def document_counts(docs: DataFrame) -> DataFrame:
 
 
 def common_lines(counts: DataFrame) -> DataFrame:
-    """(host, line, documents): lines that more distinct texts of a host hold than the limits allow.
+    """(host, common, documents): lines that more distinct texts of a host hold than the limit allows.
 
     Copies of a text count once, so a text is not poor for having copies.
     """
     texts = counts.groupBy("source", "text_hash").agg(F.count("*")).groupBy("source").agg(F.count("*").alias("texts"))
-    held = counts.select("source", "text_hash", F.explode("lines.line").alias("line")).distinct()
-    often = held.groupBy("source", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > LINE_DOCUMENTS)
-    sizes = texts.withColumnRenamed("source", "host")
+    held = counts.select(F.col("source").alias("host"), "text_hash", F.explode("lines.line").alias("common")).distinct()
+    often = held.groupBy("host", "common").agg(F.count("*").alias("documents")).where(F.col("documents") > LINE_DOCUMENTS)
     return (
-        often.join(sizes, F.col("source").eqNullSafe(F.col("host")))
-        .where(F.col("documents") > LINE_SHARE * F.col("texts")).select("host", "line", "documents")
+        often.join(texts, F.col("source").eqNullSafe(F.col("host")))
+        .where(F.col("documents") > LINE_SHARE * F.col("texts")).select("host", "common", "documents")
+    )
+
+
+def _judged(docs: DataFrame) -> DataFrame:
+    """The columns of ``judge_documents``, with source and ``common``, the hashes of the text's common lines."""
+    counts = store(document_counts(docs), "document-counts")
+    lines = store(common_lines(counts), "common-lines")
+    held = counts.select("source", "text_hash", F.explode("lines.line").alias("line"))
+    texts = (
+        held.join(lines, F.col("source").eqNullSafe(F.col("host")) & (F.col("line") == F.col("common")))
+        .groupBy("host", F.col("text_hash").alias("held_by")).agg(F.collect_set("common").alias("common"))
+    )
+    same_text = F.col("source").eqNullSafe(F.col("host")) & (F.col("text_hash") == F.col("held_by"))
+    judged = counts.join(store(texts, "texts-with-common-lines"), same_text, "left")
+    common = F.filter("lines", lambda held: F.array_contains("common", held["line"]))
+    words = F.aggregate(common, F.lit(0), lambda total, held: total + held["words"])
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    judged = judged.withColumn("common_words", F.coalesce(words, F.lit(0)).cast("long")).withColumn("base_failed", failed)
+    left = F.col("n_words") - F.col("common_words")
+    return judged.select(
+        "doc_id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "common_words", (~F.col("base_failed") & (100 * left >= LEAST_LEFT * F.col("n_words"))).alias("kept"),
+        "source", "common",
     )
 
 
@@ -112,21 +134,27 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     common at the host) and kept.  A document is rejected if base_failed holds or if
     common lines are more than half of it.
     """
-    counts = store(document_counts(docs), "document-counts")
-    # A host's texts hold few lines each, so only so many lines can be in a twentieth of them.
-    hosts = store(common_lines(counts).groupBy("host").agg(F.collect_list("line").alias("common")), "common-lines")
-    judged = counts.join(hosts, F.col("source").eqNullSafe(F.col("host")), "left")
-    common = F.filter("lines", lambda held: F.array_contains("common", held["line"]))
-    words = F.aggregate(common, F.lit(0), lambda total, held: total + held["words"])
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    judged = judged.withColumn("common_words", F.coalesce(words, F.lit(0)).cast("long")).withColumn("base_failed", failed)
-    left = F.col("n_words") - F.col("common_words")
-    return judged.select(
-        "doc_id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        "common_words", (~F.col("base_failed") & (100 * left >= LEAST_LEFT * F.col("n_words"))).alias("kept"),
+    return _judged(docs).drop("source", "common")
+
+
+def _with_clean_texts(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, with its verdict and ``clean_text``, its text without common lines."""
+    verdicts = store(_judged(docs).dropDuplicates(["doc_id", "text_hash", "source"]), "verdicts")
+    same = same_row() & F.col("doc.source").eqNullSafe(F.col("source"))
+    lines = F.filter(
+        F.split("doc.text", "\n"), lambda line: ~F.array_contains("common", F.xxhash64(_normalised(line)))
     )
+    text = F.when(F.col("common").isNull(), F.col("doc.text")).otherwise(F.array_join(lines, "\n"))
+    return rows_with_keys(docs).join(verdicts, same).withColumn("clean_text", text)
+
+
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``judge_documents`` with ``text``: a kept text without its common lines, else null."""
+    rows = _with_clean_texts(docs).withColumn("text", F.when(F.col("kept"), F.col("clean_text")))
+    return rows.drop("doc", "row_id", "row_hash", "source", "common", "clean_text")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with all their columns and whole texts."""
-    return without_rows(docs, judge_documents(docs).where("not kept"))
+    """The documents that the rules keep, with all their columns; their texts have no common lines."""
+    rows = _with_clean_texts(docs).where("kept")
+    return rows.select(*[F.col("clean_text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

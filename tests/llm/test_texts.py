@@ -13,7 +13,7 @@ from lodgeflow.llm.languages import identify_languages, learn_dictionaries, pred
 from lodgeflow.llm.licenses import scan_licenses
 from lodgeflow.llm.page_samples import labelled_pages
 from lodgeflow.llm.page_text import decode, extract_main_text, labelled_chain, learn_model
-from lodgeflow.llm.quality_rules import good_documents, judge_documents
+from lodgeflow.llm.quality_rules import clean_documents, good_documents, judge_documents
 from lodgeflow.llm.quality_score import learn_classes, measure_texts, score_quality
 
 
@@ -109,6 +109,11 @@ def test_quality_counts_and_common_lines(spark):
     left = good_documents(docs)
     assert left.columns == docs.columns
     assert left.count() == sum(r.kept for r in found)
+    clean = {r.doc_id: r.text for r in left.where("source = 'host'").collect()}
+    assert clean == {i: text.split("\n")[-1] for i, text, _ in rows if i in {9, *range(200, 240)}}
+    cleaned = clean_documents(docs).collect()
+    assert len(cleaned) == len(rows)
+    assert all((r.text is not None) == r.kept for r in cleaned)
 
 
 def test_languages_of_held_out_texts(spark):
