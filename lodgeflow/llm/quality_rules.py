@@ -19,9 +19,8 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
-#: A line is removed if more distinct texts of its host hold it than this number and this share.
+#: A line is removed if more distinct texts of its host hold it, however many texts the host has.
 LINE_DOCUMENTS = 20
-LINE_SHARE = 0.05
 #: Percentage of its words that a document must keep when such lines are removed.
 LEAST_LEFT = 50
 
@@ -91,13 +90,8 @@ def common_lines(counts: DataFrame) -> DataFrame:
 
     Copies of a text count once, so a text is not poor for having copies.
     """
-    texts = counts.groupBy("source", "text_hash").agg(F.count("*")).groupBy("source").agg(F.count("*").alias("texts"))
     held = counts.select(F.col("source").alias("host"), "text_hash", F.explode("lines.line").alias("common")).distinct()
-    often = held.groupBy("host", "common").agg(F.count("*").alias("documents")).where(F.col("documents") > LINE_DOCUMENTS)
-    return (
-        often.join(texts, F.col("source").eqNullSafe(F.col("host")))
-        .where(F.col("documents") > LINE_SHARE * F.col("texts")).select("host", "common", "documents")
-    )
+    return held.groupBy("host", "common").agg(F.count("*").alias("documents")).where(F.col("documents") > LINE_DOCUMENTS)
 
 
 def _judged(docs: DataFrame) -> DataFrame:

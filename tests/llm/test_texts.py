@@ -116,6 +116,16 @@ def test_quality_counts_and_common_lines(spark):
     assert all((r.text is not None) == r.kept for r in cleaned)
 
 
+def test_common_lines_of_a_large_host(spark):
+    # Lines that differ in digits only count as equal, so words are made of letters.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    own = lambda k, n: " ".join(f"{k}x{j}".translate(letters) for j in range(n))
+    notice = own("notice", 60)
+    rows = [(k, f"{notice}\n{own(k, 20)}" if k < 30 else own(k, 60), "host") for k in range(1000)]
+    found = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in found.where("not kept").collect()} == set(range(30))
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(8)
     sounds = {"aa": "ka lo mi nu".split(), "bb": "stra pfen dich ung".split(), "cc": "eau ille oix que".split()}
