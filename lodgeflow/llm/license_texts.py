@@ -1,5 +1,31 @@
 """Wording of common licenses: notices and the opening or key passages of their texts."""
 
+from itertools import product
+
+#: Terms of Creative Commons licenses, each with its spellings over the versions.
+TERMS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "sa": ("ShareAlike", "Share Alike"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivative Works"),
+}
+VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def _creative_commons() -> list[tuple[str, str]]:
+    """Names of each license with each version.
+
+    A name without its end would also be found in the names of licenses with more terms.
+    """
+    found = []
+    for terms in ((), ("sa",), ("nc",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+        code = "-".join(("by", *terms))
+        found += [(f"cc-{code}", f"CC {code} {version}") for version in VERSIONS]
+        for spelling in product(*[TERMS[term] for term in terms]):
+            name = "-".join(("Creative Commons Attribution", *spelling))
+            found += [(f"cc-{code}", f"{name} {end}") for end in (*VERSIONS, "License")]
+    return found
+
+
 #: (label, text).  Published license wording; years, names and quotation marks are left out.
 LICENSE_TEXTS = (
     ("mit", "Released under the MIT License."),
@@ -24,12 +50,12 @@ LICENSE_TEXTS = (
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by", "Licensed under CC BY 4.0."),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    ("agpl", "GNU Affero General Public License"),
+    ("cc0", "CC0 1.0"),
+    ("cc0", "Licensed under CC0"),
+    ("cc0", "Creative Commons Zero"),
+    ("cc0", "Creative Commons CC0"),
+    *_creative_commons(),
 )
 
 #: Short phrases that name a license wherever their words stand together, with their labels.

@@ -163,6 +163,18 @@ def test_licenses(spark):
     }
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("Licensed under CC BY 3.0.", "cc-by"), ("CC BY-SA 3.0", "cc-by-sa"), ("CC-BY-NC-SA-2.5", "cc-by-nc-sa"),
+    ("Creative Commons Attribution 3.0 Unported", "cc-by"),
+    ("under a Creative Commons Attribution-NoDerivs 2.0 license", "cc-by-nd"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
+    ("the Creative Commons Attribution-Share Alike License", "cc-by-sa"), ("CC0 1.0 Universal", "cc0"),
+    ("the GNU Affero General Public License", "agpl,gpl"), ("Creative Commons", ""),
+])
+def test_license_names(spark, text, labels):
+    assert scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == labels
+
+
 def test_quality_scores_of_held_out_texts(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(2, 9)))
