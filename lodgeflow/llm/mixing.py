@@ -23,9 +23,8 @@ TOLERANCE = 1e-7
 MOST_STEPS = 60
 #: Rates are rounded to this part of a copy, so that sums over them are exact and reruns agree.
 UNIT = 1_000_000
-#: Relative distance from its target that a source may keep once its rates are whole copies.
-SLACK = 0.002
-MOST_FIXES = 6
+#: Documents that hold more than this share of their source's target get whole copies first.
+LONG = 0.002
 #: Documents of one source and size are ranked in this many groups.
 BUCKETS = 64
 
@@ -76,14 +75,15 @@ def balance(cells: DataFrame, targets: DataFrame) -> DataFrame:
     ``cells`` counts the documents (n) by source and size.  Each step sums the
     words taken and their slope over all cells.  The sum grows with the
     multiplier, so every step narrows its bounds; one that leaves them is replaced
-    by their middle.  Sources whose target is all they can give get no multiplier.
+    by their middle.  Sources whose target is all they can give, or nothing, get no
+    multiplier.
     """
-    most = F.col("source_size") * MOST_REPEATS
+    between = (F.col("target") > 0) & (F.col("target") < F.col("source_size") * MOST_REPEATS)
     state = store(
         targets.where("source_size > 0").select(
-            "source", "target", (F.col("target") >= most).alias("done"),
+            "source", "target", (~between).alias("done"),
             (F.col("source_size") / F.col("documents")).alias("mean"),
-            F.when(F.col("target") < most, 0.0).alias("multiplier"),
+            F.when(between, 0.0).alias("multiplier"),
             F.lit(-1e300).alias("low"), F.lit(1e300).alias("high"),
         ), "mix-state",
     )
@@ -118,6 +118,63 @@ def balance(cells: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select("source", "mean", F.round("multiplier", 6).alias("multiplier"))
 
 
+def _planned_rate() -> Column:
+    """The rate of a size in a source of which ``target`` words are wanted."""
+    tilted = _rate(F.col("multiplier"), F.col("size") / F.col("mean"))
+    return F.coalesce(tilted, F.when(F.col("target") > 0, float(MOST_REPEATS)).otherwise(0.0))
+
+
+def _copies_of_long(cells: DataFrame, targets: DataFrame) -> DataFrame:
+    """(name, wanted, rest_size, rest_documents, long) for each source with words.
+
+    ``long`` lists the sizes of its long documents, longest first, with the copies
+    that all documents of a size get together.  What rounding them adds or leaves
+    out is spread over all shorter documents: ``wanted`` words remain for those that
+    are not long.  A source has at most 1 / ``LONG`` long documents for each time that
+    its words exceed its target.
+    """
+    planned = targets.withColumnRenamed("source", "name").join(
+        balance(cells, targets), F.col("name").eqNullSafe(F.col("source"))
+    ).drop("source")
+    is_long = F.col("size") > LONG * F.col("target")
+    entry = F.struct("size", "n", _planned_rate().alias("rate"))
+    sources = cells.join(planned, F.col("source").eqNullSafe(F.col("name"))).groupBy("name").agg(
+        F.first("target").alias("target"), F.first("source_size").alias("words"),
+        F.coalesce(F.sum(F.when(~is_long, F.col("n") * F.col("size"))), F.lit(0)).alias("rest_size"),
+        F.coalesce(F.sum(F.when(~is_long, F.col("n"))), F.lit(0)).alias("rest_documents"),
+        F.sort_array(F.collect_list(F.when(is_long, entry)), asc=False).alias("sizes"),
+    )
+
+    def add(state: Column, cell: Column) -> Column:
+        wanted, planned, words, size, n = state["wanted"], state["planned"], state["words"], cell["size"], cell["n"]
+        shorter = words - n * size
+        # Rates move towards 0 or the limit, all by the same part of their way.
+        less = cell["rate"] * F.coalesce(F.try_divide(wanted, planned), F.lit(0.0))
+        room = F.coalesce(F.try_divide(MOST_REPEATS * words - wanted, MOST_REPEATS * words - planned), F.lit(0.0))
+        rate = F.when(wanted <= planned, less).otherwise(MOST_REPEATS - (MOST_REPEATS - cell["rate"]) * room)
+        # Shorter documents must be able to give what is then missing; if none can, the nearest count is taken.
+        most = F.floor(wanted / size)
+        least = F.ceil((wanted - MOST_REPEATS * shorter) / size)
+        over, under = (most + 1) * size - wanted, wanted - most * size - MOST_REPEATS * shorter
+        count = F.when(least <= most, F.greatest(least, F.least(most, F.round(rate * n).cast("long")))).otherwise(
+            most + F.when(over < under, 1).otherwise(0)
+        )
+        count = F.greatest(F.lit(0), F.least(MOST_REPEATS * n, count)).cast("long")
+        return F.struct(
+            (wanted - count * size).alias("wanted"), (planned - cell["rate"] * n * size).alias("planned"),
+            shorter.alias("words"),
+            F.concat(state["long"], F.array(F.struct(size.alias("size"), count.alias("count")))).alias("long"),
+        )
+
+    start = F.struct(
+        F.col("target").alias("wanted"), F.col("target").alias("planned"), F.col("words").alias("words"),
+        F.array().cast("array<struct<size:bigint,count:bigint>>").alias("long"),
+    )
+    return sources.withColumn("state", F.aggregate("sizes", start, add)).select(
+        "name", F.col("state.wanted").alias("wanted"), "rest_size", "rest_documents", F.col("state.long").alias("long")
+    )
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """How often a mix by source weights holds each document.
 
@@ -126,11 +183,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFr
     source should give), copies and taken (copies * size).  Texts without words
     have rate 1 and take nothing.  Null is a source of its own.
 
-    Rates become whole copies by systematic sampling in order of size: the copies
-    of each source follow the running sum of its rates, so the words they hold
-    differ from the target by no more than about one long document.  Sources that
-    are too small for that to be near then gain or lose single copies.  Documents
-    of one source and size are ranked in groups by hash, never all in one task.
+    Long documents get whole copies first, and the rates of the others are solved
+    again for the words still missing.  These rates become whole copies by systematic
+    sampling in order of size: the copies of each source follow the running sum of
+    its rates, so the words they hold differ from the target by no more than about
+    one document that is not long.  Documents of one source and size are ranked in
+    groups by hash, never all in one task.
     """
     key = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(BUCKETS)).alias("bucket")
     sized = store(
@@ -143,22 +201,41 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFr
         F.sum(F.col("n") * F.col("size")).alias("source_size"), F.sum("n").alias("documents")
     )
     targets = store(source_targets(sizes, weights), "mix-targets")
-    rates = balance(cells, targets).withColumnRenamed("source", "name")
-
-    planned = targets.join(rates, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
-    planned = store(planned.withColumnRenamed("source", "name"), "mix-plan")
-    tilted = F.coalesce(_rate(F.col("multiplier"), F.col("size") / F.col("mean")), F.lit(float(MOST_REPEATS)))
-    rate = F.when(F.col("size") == 0, F.lit(1.0)).otherwise(tilted)
-    earlier = Window.partitionBy("name").orderBy("size", "bucket").rowsBetween(Window.unboundedPreceding, -1)
-    shares = (
-        grid.join(planned, F.col("source").eqNullSafe(F.col("name")))
+
+    long = store(_copies_of_long(cells, targets), "mix-long")
+    counts = long.select(F.col("name").alias("of"), F.explode("long").alias("long")).select("of", "long.*")
+    counts = store(counts.withColumnRenamed("size", "long_size"), "mix-long-sizes")
+    is_long = F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long_size"))
+    rest = long.select(
+        F.col("name").alias("source"), F.col("wanted").alias("target"), F.col("rest_size").alias("source_size"),
+        F.col("rest_documents").alias("documents"),
+    )
+    rates = balance(cells.join(counts, is_long, "left_anti"), rest).withColumnRenamed("source", "key")
+    planned = store(
+        rest.select(F.col("source").alias("name"), "target")
+        .join(rates, F.col("name").eqNullSafe(F.col("key")), "left").drop("key"), "mix-plan",
+    )
+    rate = F.when(F.col("size") == 0, F.lit(1.0)).otherwise(F.coalesce(F.col("count") / F.col("n"), _planned_rate()))
+    earlier = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.col("rate") % UNIT
+    # Copies of long documents are whole for each size, so their sums start anew.
+    by_size = (
+        cells.join(planned, F.col("source").eqNullSafe(F.col("name")), "left").join(counts, is_long, "left")
         .withColumn("rate", F.round(rate * UNIT).cast("long"))
-        .withColumn("before", F.coalesce(F.sum(F.col("n") * (F.col("rate") % UNIT)).over(earlier), F.lit(0)))
-        .select("name", F.col("size").alias("cell_size"), F.col("bucket").alias("cell_bucket"),
-                "source_size", "target", "rate", "before")
+        .withColumn("before", F.coalesce(F.sum(F.col("n") * part).over(earlier), F.lit(0)))
+        .select(F.col("source").alias("name"), F.col("size").alias("cell_size"), "rate",
+                F.when(F.col("count").isNull(), F.col("before")).otherwise(0).alias("before"))
     )
+    by_size = by_size.join(
+        targets.select(F.col("source").alias("key"), "source_size", "target"), F.col("name").eqNullSafe(F.col("key"))
+    ).drop("key")
+    within = Window.partitionBy("source", "size").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = grid.withColumn("ahead", F.coalesce(F.sum("n").over(within), F.lit(0)))
+    shares = ahead.join(
+        store(by_size, "mix-rates"), F.col("source").eqNullSafe(F.col("name")) & (F.col("size") == F.col("cell_size"))
+    ).select("name", "cell_size", F.col("bucket").alias("cell_bucket"), "source_size", "target", "rate",
+             (F.col("before") + F.col("ahead") * part).alias("before"))
     rank = F.row_number().over(Window.partitionBy("source", "size", "bucket").orderBy("doc_id", "text_hash"))
-    part = F.col("rate") % UNIT
     up_to = F.col("before") + part * F.col("rank") + UNIT // 2
     extra = F.floor(up_to / UNIT) - F.floor((up_to - part) / UNIT)
     copies = (F.floor(F.col("rate") / UNIT) + extra).cast("long")
@@ -166,54 +243,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFr
         F.col("source").eqNullSafe(F.col("name"))
         & (F.col("size") == F.col("cell_size")) & (F.col("bucket") == F.col("cell_bucket"))
     )
-    plan = sized.withColumn("rank", rank).join(store(shares, "mix-shares"), here).select(
-        "doc_id", "text_hash", "size", "source", "source_size", "target", copies.alias("copies")
-    )
-    return _settle(store(plan, "mix-copies")).withColumn("taken", F.col("copies") * F.col("size"))
-
-
-def _settle(plan: DataFrame) -> DataFrame:
-    """Add or drop one copy of a few documents where a source misses its target.
-
-    Each pass picks, in every such source, the longest document that still fits
-    into what is missing or too much, so few passes leave only a few words.
-    """
-    gaps = store(
-        plan.groupBy(F.col("source").alias("name")).agg(
-            F.first("target").alias("goal"), (F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap")
-        ), "mix-gaps",
-    )
-    fixes = None
-    of_source = F.col("source").eqNullSafe(F.col("name"))
-    fixed = F.col("doc_id").eqNullSafe(F.col("fixed_id")) & (F.col("text_hash") == F.col("fixed_hash"))
-    for _ in range(MOST_FIXES):
-        off = gaps.where(F.abs("gap") > SLACK * F.col("goal"))
-        rows = plan.join(off, of_source).where((F.col("size") > 0) & (F.col("size") <= F.abs("gap")))
-        rows = rows.where(F.when(F.col("gap") > 0, F.col("copies") < MOST_REPEATS).otherwise(F.col("copies") > 0))
-        if fixes is not None:
-            rows = rows.join(fixes, fixed, "left_anti")
-        picked = store(
-            rows.groupBy("name").agg(
-                F.max(F.struct("size", "doc_id", "text_hash")).alias("pick"), F.signum(F.first("gap")).alias("step")
-            ), "mix-picks",
-        )
-        if picked.isEmpty():
-            break
-        new = picked.select(
-            F.col("pick.doc_id").alias("fixed_id"), F.col("pick.text_hash").alias("fixed_hash"),
-            F.col("step").cast("long").alias("step"),
-        )
-        fixes = new if fixes is None else fixes.union(new)
-        moved = picked.select(F.col("name").alias("key"), (F.col("step") * F.col("pick.size")).alias("moved"))
-        gaps = store(
-            gaps.join(moved, F.col("name").eqNullSafe(F.col("key")), "left")
-            .select("name", "goal", (F.col("gap") - F.coalesce("moved", F.lit(0.0))).alias("gap")), "mix-gaps",
-        )
-    if fixes is None:
-        return plan
-    copies = F.greatest(F.lit(0), F.least(F.lit(MOST_REPEATS), F.col("copies") + F.coalesce("step", F.lit(0))))
-    return plan.join(fixes.dropDuplicates(["fixed_id", "fixed_hash"]), fixed, "left").select(
-        *[c for c in plan.columns if c != "copies"], copies.cast("long").alias("copies")
+    return sized.withColumn("rank", rank).join(store(shares, "mix-shares"), here).select(
+        "doc_id", "text_hash", "size", "source", "source_size", "target", copies.alias("copies"),
+        (copies * F.col("size")).alias("taken"),
     )
 
 

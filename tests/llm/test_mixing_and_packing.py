@@ -66,6 +66,15 @@ def test_sources_reach_their_targets(spark, mixture):
     assert found[key].sort_values(key).to_numpy().tolist()[:-1] == again[key].sort_values(key).to_numpy().tolist()[:-1]
 
 
+@pytest.mark.parametrize("weight", [0.7, 1.3])
+def test_one_very_long_document_leaves_no_gap(spark, weight):
+    rng = random.Random(4)
+    rows = [(k, "word " * rng.randint(20, 180), "ab"[k % 2]) for k in range(800)] + [(800, "word " * 40_000, "a")]
+    found = mix_sources(_mix_docs(spark, rows), (weight, 1.0)).toPandas()
+    by_source = found.groupby("source").agg({"taken": "sum", "target": "first"})
+    assert by_source["taken"].to_numpy() == pytest.approx(by_source["target"].to_numpy(), rel=0.003)
+
+
 def test_documents_are_repeated_as_planned(spark, mixture):
     docs = _mix_docs(spark, mixture)
     taken = mix_sources(docs).agg(F.sum("taken")).first()[0]
