@@ -6,7 +6,7 @@ returns one row for each of their rows, or for each piece of a document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.common import documents
@@ -19,6 +19,9 @@ from lodgeflow.llm.packing import pack_sequences
 from lodgeflow.llm.page_text import extract_main_text
 from lodgeflow.llm.quality_rules import clean_documents
 from lodgeflow.llm.quality_score import learn_classes, measure_texts, score_quality
+from lodgeflow.llm.repetitions import collapse_repetitions
+from lodgeflow.llm.secrets import find_secrets, learn_ratios
+from lodgeflow.llm.spellings import group_spellings, word_counts
 from lodgeflow.sources.tables import read_table
 
 
@@ -71,3 +74,45 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
     classes = learn_classes(measured.where(~held_out(4, 2)).join(labels, "doc_id"))
     return score_quality(measured, classes).withColumn("held_out", held_out(4, 2))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """The runs of each document: their number, the longest one, and digests of all runs and of what is left."""
+    found = collapse_repetitions(docs)
+    # Of the longest runs the first one counts, and of these the one with the shortest period.
+    best = F.array_max(
+        F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("first"), (-r["period"]).alias("short"), r.alias("run")))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", "runs", best["run"].alias("best"), lines.alias("lines"), "text")
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"best.{name}").alias(name) for name in ("start", "length", "period")],
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The words that documents hold at least five times, each with the common form that it is a variant of."""
+    return group_spellings(word_counts(docs))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of passwords, keys and tokens in each document, and how many of them patterns find."""
+    docs = documents(spark, folder)
+    found = find_secrets(docs, learn_ratios(docs))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(places(by_pattern).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
+    )
