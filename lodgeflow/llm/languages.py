@@ -43,15 +43,15 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Raw dictionaries by language from rows of (text, lang, doc_id) with a known language.
 
     At most about ``EXAMPLES`` texts of each language, chosen by hash, reach the
-    driver; each gives its first characters, so that many texts share a dictionary.
-    The language with most texts comes first.
+    driver; each gives its first characters, more of them where a language has few texts, so
+    that the texts share a dictionary and fill it.  The language with most texts comes first.
     """
-    part = DICTIONARY_BYTES // EXAMPLES * 2
+    part = F.floor(2 * DICTIONARY_BYTES / F.least("texts", F.lit(EXAMPLES))).cast("int")
     usable = labelled.where("lang is not null and length(text) > 0")
     known = usable.groupBy("lang").agg(F.count("*").alias("texts"))
     order = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
     chosen = usable.join(F.broadcast(known), "lang").where(order < F.lit(1_000_000 * EXAMPLES) / F.col("texts"))
-    rows = chosen.select("lang", F.substring("text", 1, part).alias("text"), order.alias("o")).collect()
+    rows = chosen.select("lang", F.substring("text", F.lit(1), part).alias("text"), order.alias("o")).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda row: (row.lang, row.o, row.text)):
         texts.setdefault(row.lang, []).append(row.text)

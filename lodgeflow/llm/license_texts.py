@@ -26,6 +26,9 @@ def _creative_commons() -> list[tuple[str, str]]:
     return found
 
 
+#: Identifiers in source files, without versions; those of Creative Commons licenses hold their names.
+SPDX_NAMES = ("MIT", "Apache", "GPL", "LGPL", "AGPL", "BSD", "ISC", "MPL", "Unlicense", "CC0")
+
 #: (label, text).  Published license wording; years, names and quotation marks are left out.
 LICENSE_TEXTS = (
     ("mit", "Released under the MIT License."),
@@ -56,6 +59,7 @@ LICENSE_TEXTS = (
     ("cc0", "Creative Commons Zero"),
     ("cc0", "Creative Commons CC0"),
     *_creative_commons(),
+    *[(name.lower(), f"SPDX-License-Identifier: {name}") for name in SPDX_NAMES],
 )
 
 #: Short phrases that name a license wherever their words stand together, with their labels.

@@ -3,8 +3,9 @@
 Every run of three words in a document is joined with the places where license
 wording holds the same run.  Places that belong to one quotation have the same
 distance between document and wording, a diagonal.  Votes are counted by
-diagonal; neighbouring diagonals, which an inserted or missing word sets apart,
-are merged; a span counts if it covers enough of the wording.
+diagonal; one that covers enough of the wording is a span of its own.  Of the others,
+neighbouring diagonals, which an inserted or missing word sets apart, are merged, and
+the span counts if it covers enough of the wording.
 """
 
 from __future__ import annotations
@@ -60,10 +61,12 @@ def license_spans(docs: DataFrame, texts: tuple[tuple[str, str], ...] = LICENSE_
     ).agg(
         F.collect_set("at").alias("found"), F.min("run.place").alias("start"), F.max("run.place").alias("stop")
     )
-    order = Window.partitionBy("doc_id", "text_hash", "wording").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEAR, F.lit(True))
+    # Repeats of a short wording lie on near diagonals, so whole ones are not merged.
+    votes = votes.withColumn("whole", F.size("found") >= LEAST_COVER * F.col("runs"))
+    order = Window.partitionBy("doc_id", "text_hash", "wording", "whole").orderBy("diagonal")
+    apart = F.col("whole") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEAR, F.lit(True))
     spans = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-    merged = spans.groupBy("doc_id", "text_hash", "wording", "label", "runs", "span").agg(
+    merged = spans.groupBy("doc_id", "text_hash", "wording", "label", "runs", "whole", "span").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"),
         F.min("start").alias("first_word"), (F.max("stop") + GRAM - 1).alias("last_word"),
     )

@@ -28,7 +28,7 @@ MINIMA = 256
 #: times, and one of 0.8 once in 350.
 ROWS = 8
 #: Standard deviations of the bit estimate that a candidate may fall below the threshold.
-MARGIN = 3.5
+MARGIN = 5
 #: All members of a band are first compared with so many of its central ones.
 CENTRES = 8
 #: Low bits of each minimum in the estimate, and the longs that hold them.
@@ -40,6 +40,7 @@ CHUNK = 1024
 _rng = np.random.default_rng(20)
 _FACTORS = (_rng.integers(0, 2**32, MINIMA, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
 _SHIFTS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint64).astype(np.uint32)[:, None]
+_NUMBERS = np.arange(MINIMA, dtype=np.uint64) << np.uint64(32)
 _PLACES = _rng.integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _BANDS = _rng.integers(0, 2**63, MINIMA // ROWS, dtype=np.uint64)
 
@@ -73,12 +74,17 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def _minima(found: np.ndarray) -> np.ndarray:
+    """The least value of each hash function over the set, mixed with the function's number.
+
+    The functions multiply and add, so without mixing the low bits of all minima
+    would depend on the low bits of the same few shingles.
+    """
     least = np.full(MINIMA, 2**32 - 1, np.uint32)
     short = (found >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(short), CHUNK):
         values = _FACTORS * short[None, start : start + CHUNK] + _SHIFTS
         np.minimum(least, values.min(axis=1), out=least)
-    return least
+    return _mix(least + _NUMBERS)
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -160,7 +166,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     sketches = store(hashed.mapInArrow(_sketches, SKETCH), "sketches")
     nodes = sketches.where("n_shingles > 0")
     unique = nodes.dropDuplicates(["node"])
-    rows = unique.select("node", F.explode("bands").alias("band"))
+    # A set so small that one more shingle makes it too different can only be linked with equal ones.
+    large = unique.where(F.col("n_shingles") * 100 >= percent * (F.col("n_shingles") + 1))
+    rows = large.select("node", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = store(rows.join(shared, "band"), "bands")
     edges = _linked_pairs(docs, unique, members, percent)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
-#: A comment, a declaration, or a tag with its closing slash, name and attributes.
+#: A comment, a declaration, or a tag with its closing slash, name and attributes.  A tag that
+#: meets the next one before its end is text, so no part of a broken page is searched again and again.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>", re.DOTALL
 )
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 #: Elements whose content is never text of the page.
@@ -22,6 +24,8 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends an open element of these kinds if both are in one group.
 SIBLINGS = ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"})
+#: Elements inside so many others stand beside each other, as in browsers.
+DEEPEST = 512
 AREAS = frozenset("article main nav header footer aside form".split())
 
 
@@ -41,17 +45,28 @@ def leaf_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     path: list[tuple[str, str]] = []
+    # The path as blocks share it, until it changes, and how often each tag is open in it.
+    shared: tuple[tuple[str, str], ...] | None = ()
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
     link_chars, links, at = 0, 0, 0
 
     def finish() -> None:
-        nonlocal link_chars
+        nonlocal link_chars, shared
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(path), link_chars))
+            shared = tuple(path) if shared is None else shared
+            blocks.append(Block(text, shared, link_chars))
         parts.clear()
         link_chars = 0
 
+    def leave() -> str:
+        nonlocal shared
+        shared = None
+        tag = path.pop()[0]
+        open_tags[tag] -= 1
+        return tag
+
     while found := MARKUP.search(page, at):
         parts.append(page[at : found.start()])
         link_chars += (found.start() - at) * (links > 0)
@@ -67,8 +82,8 @@ def leaf_blocks(page: str) -> list[Block]:
             continue
         finish()
         if closing:
-            if any(name == tag for name, _ in path):
-                while path.pop()[0] != tag:
+            if open_tags[tag]:
+                while leave() != tag:
                     pass
             continue
         if tag in SILENT:
@@ -76,10 +91,12 @@ def leaf_blocks(page: str) -> list[Block]:
             at = end.end() if end else len(page)
             continue
         if path and (path[-1][0] == "p" or any(tag in group and path[-1][0] in group for group in SIBLINGS)):
-            path.pop()
-        if tag not in EMPTY:
+            leave()
+        if tag not in EMPTY and len(path) < DEEPEST:
             names = " ".join(value.strip("\"'") for _, value in ATTRIBUTE.findall(found[3]))
             path.append((tag, names))
+            open_tags[tag] += 1
+            shared = None
     parts.append(page[at:])
     finish()
     return blocks

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +138,27 @@ def test_estimate_follows_similarity():
     exact = len(set(a) & set(b)) / len(set(a) | set(b))
     equal = (near_duplicates._minima(a) == near_duplicates._minima(b)).mean()
     assert abs(equal - exact) < 0.08
+
+
+def _signature(shingles):
+    """What is kept of a set: eight low bits of each minimum, and the band keys that they form."""
+    low = near_duplicates._minima(shingles).astype(np.uint8)
+    return low, near_duplicates._mix(low.view(np.uint64) + near_duplicates._BANDS)
+
+
+@pytest.mark.parametrize("large, small", [(7, 6), (40, 34)])
+def test_hardly_any_pair_at_the_threshold_is_lost(large, small):
+    rng = np.random.default_rng(large)
+    least, lost = near_duplicates.least_estimate(85), 0
+    for _ in range(20_000):
+        shingles = np.sort(rng.integers(0, 2**64 - 1, large, dtype=np.uint64))
+        (a, a_bands), (b, b_bands) = _signature(shingles), _signature(np.delete(shingles, range(large - small)))
+        estimate = 1 - np.mean((a ^ b) & 3 != 0) / 0.75
+        lost += estimate < least or not (a_bands == b_bands).any()
+    assert lost <= 5
+
+
+def test_different_short_texts_are_no_candidates():
+    texts = [f"a{k} b{k % 7} c{k}" for k in range(4000)]
+    bands = np.concatenate([_signature(near_duplicates.shingles(text))[1] for text in texts])
+    assert len(np.unique(bands)) > len(bands) - 10

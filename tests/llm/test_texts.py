@@ -3,16 +3,19 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.chat import conversation_digests, format_conversations, read_turns
-from lodgeflow.llm.languages import identify_languages, learn_dictionaries, predict_languages
+from lodgeflow.llm.languages import DICTIONARY_BYTES, identify_languages, learn_dictionaries, predict_languages
 from lodgeflow.llm.licenses import scan_licenses
+from lodgeflow.llm.page_blocks import DEEPEST, leaf_blocks
 from lodgeflow.llm.page_samples import labelled_pages
-from lodgeflow.llm.page_text import decode, extract_main_text, labelled_chain, learn_model
+from lodgeflow.llm.page_text import Model, decode, extract_main_text, labelled_chain, learn_model
 from lodgeflow.llm.quality_rules import clean_documents, good_documents, judge_documents
 from lodgeflow.llm.quality_score import learn_classes, measure_texts, score_quality
 
@@ -61,6 +64,21 @@ def test_model_of_pages_on_held_out_pages():
     assert right / total > 0.96
 
 
+def test_decoding_finds_the_best_of_all_labellings():
+    rng = random.Random(2)
+    for n in range(1, 9):
+        weights = {name: rng.gauss(0, 1) for name in ["", "a", "b", "c"]}
+        moves = tuple(tuple(rng.gauss(0, 1) for _ in range(2)) for _ in range(2))
+        model = Model(weights, (rng.gauss(0, 1), rng.gauss(0, 1)), moves)
+        features = [rng.sample("abc", rng.randint(0, 3)) for _ in range(n)]
+
+        def score(labels):
+            blocks = sum(label * (weights[""] + sum(weights[f] for f in block)) for label, block in zip(labels, features, strict=True))
+            return model.start[labels[0]] + blocks + sum(moves[a][b] for a, b in zip(labels, labels[1:], strict=False))
+
+        assert decode(features, model) == list(max(product((0, 1), repeat=n), key=score))
+
+
 # A made-up web page.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body>
 <nav><ul><li><a href="/a">Home</a></li></ul></nav><!-- hidden --><div class="cookie-notice">We use cookies.</div>
@@ -87,6 +105,16 @@ def _counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
+@pytest.mark.parametrize("markup", ["<a ", "<div>text", "<!x ", "<a '\"", "<div>text</p>"])
+def test_broken_markup_is_read_in_one_pass(markup):
+    # Half a million characters; searching the rest of the page at each tag would take minutes.
+    start = time.perf_counter()
+    blocks = leaf_blocks(markup * (500_000 // len(markup)) + "<p>The end.</p>")
+    assert blocks[-1].text.endswith("The end.")
+    assert max(len(block.path) for block in blocks) <= DEEPEST
+    assert time.perf_counter() - start < 30
+
+
 def test_quality_counts_and_common_lines(spark):
     rng = random.Random(5)
     plain = lambda n: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(n))
@@ -143,6 +171,30 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in predict_languages(docs, learn_dictionaries(docs.limit(0))).collect()} == {"und"}
 
 
+def test_few_texts_of_a_language_fill_its_dictionary(spark):
+    rng = random.Random(3)
+    text = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    rows = [(k, text("abcdef", 200), "common") for k in range(400)] + [(1000 + k, text("uvwxyz", 10_000), "rare") for k in range(4)]
+    dictionaries = learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {lang: len(words) for lang, words in dictionaries.items()} == {"common": DICTIONARY_BYTES, "rare": DICTIONARY_BYTES}
+
+
+def test_license_phrases_stand_where_a_plain_scan_finds_them(spark):
+    rng = random.Random(6)
+    words = ["mit", "apache", "general", "public", "license", "x", "MIT", "License"]
+    texts = [rng.choice([" ", ". "]).join(rng.choices(words, k=rng.randint(0, 60))) for _ in range(100)]
+
+    def places(text):
+        found = re.findall("[a-z]+", text.lower())
+        phrases = ["mit license".split(), "apache license".split(), "general public license".split()]
+        return sorted(k for p in phrases for k in range(len(found)) if found[k : k + len(p)] == p)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in scan_licenses(docs).collect():
+        at = places(texts[row.doc_id])
+        assert (row.n_base, row.first_word, row.last_word) == (len(at), min(at, default=None), max(at, default=None))
+
+
 def test_licenses(spark):
     texts = [
         "Released under the MIT License.", "mit-license, MIT LICENSE! The Apache license", "the gnu general public license",
@@ -170,6 +222,9 @@ def test_licenses(spark):
     ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
     ("the Creative Commons Attribution-Share Alike License", "cc-by-sa"), ("CC0 1.0 Universal", "cc0"),
     ("the GNU Affero General Public License", "agpl,gpl"), ("Creative Commons", ""),
+    ("CC0 1.0, CC0 1.0", "cc0"), ("CC0 1.0, " * 3, "cc0"), ("CC0 1.0, " * 50, "cc0"),
+    ("// SPDX-License-Identifier: MIT", "mit"), ("# SPDX-License-Identifier: Apache-2.0", "apache"),
+    ("SPDX-License-Identifier: GPL-3.0-or-later", "gpl"), ("SPDX-License-Identifier: CC-BY-SA-4.0", "cc-by-sa"),
 ])
 def test_license_names(spark, text, labels):
     assert scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == labels
