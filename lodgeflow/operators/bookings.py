@@ -99,32 +99,46 @@ def repair_quotes(line: Column) -> Column:
     return F.replace(line, F.lit('""'), F.lit('"'))
 
 
-def parsed_blob_lines(blobs: DataFrame) -> DataFrame:
-    """Each booking-file row with its records parsed: null ``records`` marks a bad line.
+#: A JSON number with all before it, strings as a whole, that follows the number before.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+)
+
+
+def quote_numbers(json: Column) -> Column:
+    """The JSON text with quotes around its numbers, so that reading them as text keeps every digit."""
+    return F.regexp_replace(json, _NEXT_NUMBER, '$1"$2"')
+
 
-    A line may hold one JSON object or an array of objects.  An object is read as
-    the only element of an array, so text after it, a second object or single
-    quotes make the line bad.  Values are read as text, so a whole number keeps its
-    digits.
+def _json_records(text: Column) -> Column:
+    """The records of one JSON object or an array of objects; null for anything else.
+
+    An object is read as the only element of an array, so text after it, a second
+    object or single quotes make the text bad.
     """
-    text = repair_quotes(F.col("line"))
     lists = T.ArrayType(T.ArrayType(BOOKING_RECORD_SCHEMA))
     objects = T.ArrayType(BOOKING_RECORD_SCHEMA)
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
     strict = {"allowSingleQuotes": "false"}
-    is_list = F.ltrim(text).startswith("[")
-    read = blobs.select(
-        *BLOB_POSITION,
-        "line",
-        F.when(is_list, F.from_json(wrapped, lists, strict)).alias("_lists"),
-        F.when(~is_list, F.from_json(wrapped, objects, strict)).alias("_objects"),
+    read_list = F.from_json(wrapped, lists, strict)
+    read_object = F.from_json(wrapped, objects, strict)
+    records = F.when(text.rlike("^[ \\t\\n\\r]*\\["), F.when(F.size(read_list) == 1, F.get(read_list, F.lit(0)))).otherwise(
+        F.when(F.size(read_object) == 1, read_object)
     )
-    return read.select(
-        *BLOB_POSITION,
-        "line",
-        F.when(F.size("_lists") == 1, F.get("_lists", F.lit(0)))
-        .when(F.size("_objects") == 1, F.col("_objects")).alias("records"),
+    return F.when(~F.exists(records, lambda record: record.isNull()), records)
+
+
+def parsed_blob_lines(blobs: DataFrame) -> DataFrame:
+    """Each booking-file row with its records parsed: null ``records`` marks a bad line.
+
+    A line may hold one JSON object or an array of objects.  Whether it does is judged
+    by the line as written; values are read as text, so numbers keep their digits.
+    """
+    text = repair_quotes(F.col("line"))
+    read = blobs.select(
+        *BLOB_POSITION, "line", _json_records(text).isNotNull().alias("_good"), _json_records(quote_numbers(text)).alias("records")
     )
+    return read.select(*BLOB_POSITION, "line", F.when(F.col("_good"), F.col("records")).alias("records"))
 
 
 def booking_records(blobs: DataFrame) -> DataFrame:

@@ -86,6 +86,8 @@ def test_files_sent_again_from_another_folder_change_nothing(spark):
     ('{"chain_code": "AA"}', 1), (' [{"chain_code": "AA"}, {"chain_code": "BB"}] ', 2), ('{"chain_code": "AA"} trailing', None),
     ('{"chain_code": "AA"}{"chain_code": "BB"}', None), ('{"chain_code": "AA"},{"chain_code": "BB"}', None),
     ("{'chain_code': 'AA'}", None), ('[{"chain_code": "AA"}], [{"chain_code": "BB"}]', None), ("", None), ("[]", 0),
+    ("null", None), ("[null]", None), ('[{"chain_code": "AA"}, null]', None), ("5", None), ('\t[{"chain_code": "AA"}]', 1),
+    ('{"chain_code": 007}', None),
 ])
 def test_only_whole_json_documents_are_read(spark, line, records):
     blobs = spark.createDataFrame([("b", 1, line)], "blob_file string, line_no bigint, line string")
@@ -93,6 +95,15 @@ def test_only_whole_json_documents_are_read(spark, line, records):
     assert B.blob_quarantine(blobs).count() == (records is None)
 
 
+def test_numbers_in_booking_lines_keep_their_digits(spark):
+    lines = [
+        '{"chain_code": 1.10, "property_city": -1e5, "property_code": 12345678901234567890}',
+        '{"chain_code": "no 1.0, \\" 2.0", "property_city": "%s", "property_code": 3.10}' % ("5\\n" * 50000),
+    ]
+    read = {tuple(row)[0]: tuple(row)[2:4] for row in B.booking_records(blob_frame(spark, lines)).collect()}
+    assert read == {"1.10": ("-1e5", "12345678901234567890"), 'no 1.0, " 2.0': ("5\n" * 50000, "3.10")}
+
+
 def test_events_without_a_confirmation_number_give_no_reservation(spark):
     miss = "NoConfirmationNumberFound"
     events = spark.createDataFrame([tuple(miss if c == "confirmation_number" else "x" for c in B.EVENT_COLUMNS)], B.EVENT_COLUMNS)
