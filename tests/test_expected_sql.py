@@ -2,13 +2,13 @@ import os
 
 import pytest
 
-from lodgeflow.plans import audits, availability, bookings, reports, steps
+from lodgeflow.plans import audits, availability, bookings, reports, shopping, steps
 from lodgeflow.plans.expected_sql import expected_sql
 
 from duckdb_check import duck, rows_of_df, rows_of_sql
 
 JOBS = {}
-for module in (availability, bookings, reports, audits, steps):
+for module in (availability, bookings, reports, audits, steps, shopping):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 
