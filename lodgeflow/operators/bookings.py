@@ -9,6 +9,8 @@ of the same confirmation number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,8 +69,8 @@ RECORD_PATHS = {
 }
 
 
-def booking_events(parsed: DataFrame) -> DataFrame:
-    """Distinct booking replies; the sequence number is not part of the row.
+def booking_events(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Distinct booking replies, for each value of the columns ``scope``; the sequence number is not part of the row.
 
     Both reference columns are set on every booking line; the coalesce only
     tells the optimizer they are never null.
@@ -76,6 +78,7 @@ def booking_events(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where(F.col("is_booking"))
         .select(
+            *scope,
             "dcx_id",
             F.coalesce("booking_chain", F.lit("")).alias("chain_code"),
             F.coalesce("confirmation_number", F.lit("")).alias("confirmation_number"),
@@ -141,8 +144,8 @@ def parsed_blob_lines(blobs: DataFrame) -> DataFrame:
     return read.select(*BLOB_POSITION, "line", F.when(F.col("_good"), F.col("records")).alias("records"))
 
 
-def booking_records(blobs: DataFrame) -> DataFrame:
-    """One row per JSON record of each distinct booking-file position, nine text columns."""
+def booking_records(blobs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per JSON record of each distinct booking-file position: ``scope``, if named, and nine text columns."""
     exploded = (
         parsed_blob_lines(blobs)
         .where(F.col("records").isNotNull())
@@ -152,7 +155,7 @@ def booking_records(blobs: DataFrame) -> DataFrame:
         *BLOB_POSITION,
         "record_no",
         *[F.col("r." + path).alias(name) for name, path in RECORD_PATHS.items()],
-    ).dropDuplicates(BLOB_POSITION + ["record_no"]).select(*RECORD_COLUMNS)
+    ).dropDuplicates(BLOB_POSITION + ["record_no"]).select(*scope, *RECORD_COLUMNS)
 
 
 def blob_quarantine(blobs: DataFrame) -> DataFrame:

@@ -25,13 +25,13 @@ REQUESTS, SINGLE_KEYS, ROOMS, HOTELS = "requests", "single_keys", "rooms", "hote
 PARTS = (REQUESTS, SINGLE_KEYS, ROOMS, HOTELS)
 
 
-def table_parts(parsed: DataFrame) -> dict[str, DataFrame]:
-    """What parsed rows of distinct line positions add to each part."""
+def table_parts(parsed: DataFrame, scope: A.Scope = ()) -> dict[str, DataFrame]:
+    """What parsed rows of distinct line positions add to each part, apart for each value of ``scope``."""
     return {
-        REQUESTS: A.classified_requests(parsed, dedupe=False).drop(*POSITION),
-        SINGLE_KEYS: A.single_request_keys(parsed),
-        ROOMS: A.room_offer_rows(parsed),
-        HOTELS: A.hotel_offer_rows(parsed),
+        REQUESTS: A.classified_requests(parsed, dedupe=False, scope=scope).drop(*POSITION),
+        SINGLE_KEYS: A.single_request_keys(parsed, scope),
+        ROOMS: A.room_offer_rows(parsed, scope),
+        HOTELS: A.hotel_offer_rows(parsed, scope),
     }
 
 

@@ -6,10 +6,12 @@ consumed.  Readers only see committed runs, so a run that fails midway leaves
 nothing visible and is simply run again; input already consumed by a committed
 run is skipped, so a repeated batch changes nothing.
 
-* ``IncrementalLogTables`` parses only log and booking files not processed
-  before and adds their rows to the stored parts of the five output tables.
+* ``IncrementalLogTables`` parses only log and booking files that are new or were
+  changed, and adds their rows to the stored parts of the five output tables.
   Readers match responses with the requests of all committed runs, so a response
-  whose request arrives in a later batch moves to the single-hotel table.
+  whose request arrives in a later batch moves to the single-hotel table.  A file sent
+  again with other contents takes back what it had added.  ``compact`` merges the parts
+  of many runs.
 * ``write_day_partitions`` stores the four availability tables per log day in
   day partitions; rewriting a day replaces only that day's partition.
 * ``BookingStatusStore`` upserts per-confirmation counts from each batch of
@@ -21,18 +23,18 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lodgeflow.operators import availability as A
 from lodgeflow.operators import bookings as B
 from lodgeflow.operators.parse import parse_log
-from lodgeflow.plans.growing_tables import settled_tables, table_parts
+from lodgeflow.plans.growing_tables import PARTS, settled_tables, table_parts
 from lodgeflow.plans.log_tables import RESERVATIONS, rendered_tables
 from lodgeflow.sources import fs, tables
-from lodgeflow.sources.files import delimited_line, scan_booking_file, scan_gzip_logs
-from lodgeflow.sources.scratch import scratch_dir
+from lodgeflow.sources.files import delimited_line, file_name, scan_booking_file, scan_gzip_logs
+from lodgeflow.sources.scratch import scratch_dir, stored
 
 RUN = "run"
 
@@ -61,79 +63,179 @@ class CommitLog:
 
 
 class IncrementalLogTables:
-    """The five output tables over all log and booking files received so far."""
+    """The five output tables over the latest contents of all log and booking files received so far.
+
+    Every stored row names the file that it comes from.  A file that is delivered again with
+    other contents is stored as a whole by the new run, and readers leave out rows of files that a later
+    run delivered.  So a run only ever adds folders, and its commit file makes all of them
+    count at once.
+    """
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = store.rstrip("/")
         self.commits = CommitLog(spark, store)
+        self._written: list[str] = []
+
+    def _path(self, part: str, run: int) -> str:
+        return f"{self.store}/{part}/{RUN}={run}"
+
+    def _write(self, rows: DataFrame, part: str, run: int) -> None:
+        path = self._path(part, run)
+        rows.write.mode("overwrite").parquet(path)
+        self._written.append(path)
 
-    def _path(self, part: str, run: int | None = None) -> str:
-        base = f"{self.store}/{part}"
-        return base if run is None else f"{base}/{RUN}={run}"
+    def _current_runs(self) -> dict[int, dict]:
+        """The committed runs whose parts are read, with their manifests."""
+        runs = self.commits.runs()
+        merged = {r for manifest in runs.values() for r in manifest["replaces"]}
+        return {r: manifest for r, manifest in runs.items() if r not in merged}
 
     def run(self, log_folder: str, booking_folder: str, log_suffix: str = ".gz",
             booking_suffix: str = ".json") -> int | None:
-        """Process the files of both folders that no committed run has processed.
-
-        A file is known by its name, so one delivered again in another folder is
-        not new.
+        """Process the files of both folders that are new or have other contents than before.
 
-        Returns the committed run number, or None when there was nothing new.
+        A file is known by its name, whatever folder it comes in.  Returns the
+        committed run number, or None when there was nothing to process.
         """
-        committed = self.commits.runs()
-        new_logs = self._new_files(log_folder, log_suffix, committed)
-        new_blobs = self._new_files(booking_folder, booking_suffix, committed)
+        current = self._current_runs()
+        known = self._read("files", current)
+        logs, new_logs = self._changed_files(log_folder, log_suffix, known)
+        blobs, new_blobs = self._changed_files(booking_folder, booking_suffix, known)
         if not new_logs and not new_blobs:
             return None
-        run = max(committed) + 1 if committed else 1
+        run = max(current, default=0) + 1
         spark = self.spark
         if new_logs:
-            parse_log(scan_gzip_logs(spark, new_logs)).write.mode("overwrite").parquet(self._path("parsed", run))
-            parsed = spark.read.parquet(self._path("parsed", run))
-            for part, rows in _log_parts(parsed).items():
-                rows.write.mode("overwrite").parquet(self._path(part, run))
+            scratch = scratch_dir(spark, "parsed-log")
+            try:
+                parse_log(scan_gzip_logs(spark, new_logs)).write.parquet(scratch)
+                for part, rows in _log_parts(spark.read.parquet(scratch)).items():
+                    self._write(rows, part, run)
+            finally:
+                fs.remove_own_folder(spark, scratch)
         if new_blobs:
-            B.booking_records(scan_booking_file(spark, new_blobs)).write.mode("overwrite").parquet(
-                self._path("records", run)
-            )
-        names = [(path.rsplit("/", 1)[-1],) for path in new_logs + new_blobs]
-        spark.createDataFrame(names, FILE_SCHEMA).write.mode("overwrite").parquet(self._path("files", run))
-        self.commits.commit(run, {"run": run, "logs": bool(new_logs), "bookings": bool(new_blobs)})
+            self._write(_file_records(scan_booking_file(spark, new_blobs)), "records", run)
+        files = logs.unionByName(blobs)
+        self._write(files.withColumn("delivered", F.lit(run)), "files", run)
+        corrects = not known.join(files, "name", "left_semi").isEmpty()
+        self.commits.commit(run, {
+            "run": run, "logs": bool(new_logs), "bookings": bool(new_blobs), "corrects": corrects, "replaces": [],
+        })
         return run
 
-    def _new_files(self, folder: str, suffix: str, committed: dict[int, dict]) -> list[str]:
-        """Paths of the files in ``folder`` whose names no committed run has processed."""
-        names = [(name,) for name in fs.list_names(self.spark, folder) if name.endswith(suffix)]
-        arrived = self.spark.createDataFrame(names, FILE_SCHEMA)
-        new = arrived.join(self._read_runs("files", sorted(committed), FILE_SCHEMA), "name", "left_anti")
-        return sorted(f"{folder.rstrip('/')}/{row.name}" for row in new.collect())
+    def _changed_files(self, folder: str, suffix: str, known: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The new and changed files of ``folder``, as rows of the files table and as paths.
 
-    def _read_runs(self, part: str, runs: list[int], schema: str | StructType) -> DataFrame:
-        if not runs:
+        Files with the size and time of an earlier delivery are not opened.  Others are
+        compared by the number of their lines and a sum over the lines' hashes.
+        """
+        spark, folder = self.spark, folder.rstrip("/")
+        arrived = [status for status in fs.list_files(spark, folder) if status[0].endswith(suffix)]
+        stamps = spark.createDataFrame(arrived, "name string, bytes long, changed long")
+        opened = stored(stamps.join(known, ["name", "bytes", "changed"], "left_anti"), "arrived-files")
+        paths = [f"{folder}/{row.name}" for row in opened.collect()]
+        if not paths:
+            return known.drop("delivered").limit(0), []
+        lines = spark.read.text(paths).select(file_name().alias("name"), "value")
+        prints = lines.groupBy("name").agg(
+            F.count("*").alias("lines"), F.sum(F.xxhash64("value").cast("decimal(38,0)")).cast("string").alias("digest")
+        )
+        found = opened.join(prints, "name", "left").select(
+            *stamps.columns, F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("digest", F.lit("0")).alias("digest")
+        )
+        latest = Window.partitionBy("name").orderBy(F.desc("delivered"))
+        last = known.withColumn("age", F.row_number().over(latest)).where("age = 1").select("name", "lines", "digest")
+        changed = stored(found.join(last, ["name", "lines", "digest"], "left_anti").select(*found.columns), "changed-files")
+        return changed, sorted(f"{folder}/{row.name}" for row in changed.select("name").collect())
+
+    def _read(self, part: str, runs: dict[int, dict]) -> DataFrame:
+        """The rows of ``part`` that ``runs`` stored and no later run of them replaced."""
+        kind = "bookings" if part == "records" else "logs"
+        numbers = sorted(r for r, manifest in runs.items() if part == "files" or manifest[kind])
+        schema = self._schemas()[part]
+        if not numbers:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self._path(part, r) for r in runs])
+        paths = [self._path(part, r) for r in numbers]
+        if part == "files" or not any(manifest["corrects"] for manifest in runs.values()):
+            return self.spark.read.schema(schema).parquet(*paths)
+        files = self._read("files", runs)
+        again = files.groupBy(F.col("name").alias(FILE)).agg(F.max("delivered").alias("last"), F.count("*").alias("times"))
+        again = again.where("times > 1").select(FILE, "last")
+        with_run = StructType([*schema.fields, StructField(RUN, IntegerType())])
+        rows = self.spark.read.schema(with_run).option("basePath", f"{self.store}/{part}").parquet(*paths)
+        rows = rows.join(again, FILE, "left").where(F.col("last").isNull() | (F.col(RUN) >= F.col("last")))
+        return rows.select(*schema.names)
+
+    def _schemas(self) -> dict[str, StructType]:
+        if not hasattr(self, "_known_schemas"):
+            nothing = parse_log(self.spark.createDataFrame([], "log_file string, line_no bigint, line string"))
+            no_blobs = self.spark.createDataFrame([], "blob_file string, line_no bigint, line string")
+            self._known_schemas = {part: rows.schema for part, rows in _log_parts(nothing).items()} | {
+                "records": _file_records(no_blobs).schema, "files": StructType.fromDDL(FILES),
+            }
+        return self._known_schemas
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The five tables by name, over the latest contents of all files."""
+        runs = self._current_runs()
+        parts = {part: self._read(part, runs) for part in self._schemas() if part != "files"}
+        out = settled_tables({part: parts[part].drop(FILE) for part in PARTS})
+        out[RESERVATIONS] = B.reservations_table(parts["events"].drop(FILE).distinct(), parts["records"])
+        return out
 
     def read(self) -> DataFrame:
-        """The five tables over all committed runs, as (table, line)."""
-        runs = self.commits.runs()
-        log_runs = sorted(r for r, m in runs.items() if m["logs"])
-        blob_runs = sorted(r for r, m in runs.items() if m["bookings"])
-        nothing = parse_log(self.spark.createDataFrame([], "log_file string, line_no bigint, line string"))
-        parts = {part: self._read_runs(part, log_runs, rows.schema) for part, rows in _log_parts(nothing).items()}
-        stored = settled_tables(parts)
-        stored[RESERVATIONS] = B.reservations_table(
-            parts["events"].distinct(), self._read_runs("records", blob_runs, RECORD_SCHEMA)
-        )
-        return rendered_tables(stored)
+        """The five tables as (table, line)."""
+        return rendered_tables(self.tables())
+
+    def compact(self) -> int | None:
+        """Merge the parts of all runs into few files; None when there is only one run.
+
+        The merged parts are a run of their own, whose commit file names the runs that it
+        replaces.  Until that file exists readers see the old parts, afterwards the new ones.
+        Replaced parts that this object wrote itself are removed; ``unused_folders`` lists the rest.
+        """
+        runs = self._current_runs()
+        if len(runs) < 2:
+            return None
+        run = max(runs) + 1
+        for part in self._schemas():
+            rows = self._read(part, runs)
+            if part == "files":
+                latest = Window.partitionBy("name").orderBy(F.desc("delivered"))
+                rows = rows.withColumn("age", F.row_number().over(latest)).where("age = 1").drop("age")
+            size = sum(fs.folder_bytes(self.spark, self._path(part, r)) for r in runs)
+            self._write(rows.repartition(1 + size // FILE_BYTES), part, run)
+        self.commits.commit(run, {
+            "run": run, "logs": True, "bookings": True, "corrects": False, "replaces": sorted(self.commits.runs()),
+        })
+        for path in set(self.unused_folders()) & set(self._written):
+            fs.remove_own_folder(self.spark, path)
+        return run
+
+    def unused_folders(self) -> list[str]:
+        """Folders of parts that a compaction replaced, once nothing reads them any more free to be deleted."""
+        current = self._current_runs()
+        replaced = [r for r in self.commits.runs() if r not in current]
+        paths = [self._path(part, r) for part in self._schemas() for r in replaced]
+        return [path for path in paths if fs.exists(self.spark, path)]
+
+
+#: The column of a stored row that names its file.
+FILE = "source_file"
+#: Files received, with what tells whether one has changed and the run that stored it.
+FILES = "name string, bytes long, changed long, lines long, digest string, delivered int"
+#: Compaction writes one file for each so many bytes.
+FILE_BYTES = 64 * 2**20
 
 
 def _log_parts(parsed: DataFrame) -> dict[str, DataFrame]:
-    return {**table_parts(parsed), "events": B.booking_events(parsed)}
+    named = parsed.withColumn(FILE, F.col("log_file"))
+    return {**table_parts(named, (FILE,)), "events": B.booking_events(named, (FILE,))}
 
 
-FILE_SCHEMA = "name string"
-RECORD_SCHEMA = ", ".join(f"{c} string" for c in B.RECORD_COLUMNS)
+def _file_records(blobs: DataFrame) -> DataFrame:
+    return B.booking_records(blobs, ("blob_file",)).withColumnRenamed("blob_file", FILE)
 
 
 # Day partitions ----------------------------------------------------------------------------

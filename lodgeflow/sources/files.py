@@ -16,7 +16,7 @@ def _is_glob(path: str) -> bool:
     return any(ch in path for ch in "*?[")
 
 
-def _file_name() -> Column:
+def file_name() -> Column:
     return F.element_at(F.split(F.input_file_name(), "/"), -1)
 
 
@@ -36,7 +36,7 @@ def scan_gzip_logs(spark: SparkSession, folder_or_glob: str | list[str]) -> Data
         reader = reader.option("pathGlobFilter", "*.gz")
         paths = folder_or_glob.rstrip("/")
     return reader.text(paths).select(
-        _file_name().alias("log_file"),
+        file_name().alias("log_file"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
@@ -45,7 +45,7 @@ def scan_gzip_logs(spark: SparkSession, folder_or_glob: str | list[str]) -> Data
 def scan_booking_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line of a booking file (a path, glob or list of files) as (blob_file, line_no, line)."""
     return spark.read.text(path).select(
-        _file_name().alias("blob_file"),
+        file_name().alias("blob_file"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )

@@ -29,6 +29,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """(name, bytes, time of the last change) of the files in a folder; empty when it does not exist."""
+    fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    found = [status for status in fs.listStatus(p) if status.isFile()]
+    return [(status.getPath().getName(), status.getLen(), status.getModificationTime()) for status in found]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Bytes of all files under a folder; 0 when it does not exist."""
+    fs, p = _fs_and_path(spark, folder)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     fs, p = _fs_and_path(spark, path)
     stream = fs.open(p)
@@ -52,10 +67,15 @@ def make_dirs(spark: SparkSession, folder: str) -> None:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it; used for markers and manifests."""
+    write_file(spark, path, text.encode("utf-8"))
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing it."""
     fs, p = _fs_and_path(spark, path)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(content))
     finally:
         out.close()
 

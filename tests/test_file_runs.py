@@ -50,6 +50,86 @@ def test_incremental_runs_equal_one_run(spark):
     assert Counter((r.table, r.line) for r in store.read().collect()) == expected_lines()
 
 
+def stored_lines(store):
+    return Counter((r.table, r.line) for r in store.read().collect())
+
+
+def fresh_lines(spark, root, logs, blobs):
+    """The tables over files with these lines, from one run of a new store."""
+    folder = tempfile.mkdtemp(prefix="fresh-", dir=root)
+    for name, lines in logs.items():
+        write_gzip_log(f"{folder}/logs", name, lines)
+    for name, lines in blobs.items():
+        write_text(f"{folder}/blobs", name, lines)
+    store = IncrementalLogTables(spark, f"{folder}/store")
+    store.run(f"{folder}/logs", f"{folder}/blobs")
+    return stored_lines(store)
+
+
+def test_corrected_files_take_back_what_they_added(spark):
+    root = tempfile.mkdtemp(prefix="corrected-")
+    store = IncrementalLogTables(spark, f"{root}/store")
+    logs = {"a.log.gz": LOG_LINES[:9], "b.log.gz": LOG_LINES[5:], "c.log.gz": LOG_LINES[:2]}
+    blobs = {"one.json": BLOB_LINES[:4], "two.json": BLOB_LINES[4:]}
+
+    def deliver(number, changed_logs, changed_blobs):
+        logs.update(changed_logs)
+        blobs.update(changed_blobs)
+        for name, lines in changed_logs.items():
+            write_gzip_log(f"{root}/logs-{number}", name, lines)
+        for name, lines in changed_blobs.items():
+            write_text(f"{root}/blobs-{number}", name, lines)
+        return store.run(f"{root}/logs-{number}", f"{root}/blobs-{number}")
+
+    assert deliver(1, dict(logs), dict(blobs)) == 1
+    # The single-hotel requests of one file go, those of another stay; a booking file shrinks.
+    assert deliver(2, {"a.log.gz": LOG_LINES[3:9]}, {"one.json": BLOB_LINES[2:4]}) == 2
+    assert stored_lines(store) == fresh_lines(spark, root, logs, blobs)
+    assert deliver(3, {"a.log.gz": LOG_LINES[3:9]}, {}) is None
+    assert store.compact() == 3
+    # An empty file takes back everything; another returns to what it was at first.
+    assert deliver(4, {"b.log.gz": []}, {"one.json": BLOB_LINES[:4]}) == 4
+    expected = fresh_lines(spark, root, logs, blobs)
+    assert stored_lines(store) == expected
+    assert store.compact() == 5
+    assert stored_lines(store) == expected
+
+
+def test_compaction_keeps_contents_and_opens_few_files(spark):
+    root = tempfile.mkdtemp(prefix="compact-")
+    store = IncrementalLogTables(spark, f"{root}/store")
+    for k in range(5):
+        write_gzip_log(f"{root}/logs", f"{k}.log.gz", LOG_LINES[4 * k : 4 * k + 4])
+        write_text(f"{root}/blobs", f"{k}.json", BLOB_LINES[2 * k : 2 * k + 2])
+        store.run(f"{root}/logs", f"{root}/blobs")
+    assert stored_lines(store) == expected_lines()
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*args):
+        raise Stopped
+
+    # A compaction that stops before its commit leaves the tables as they were.
+    commit, store.commits.commit = store.commits.commit, stop
+    with pytest.raises(Stopped):
+        store.compact()
+    store.commits.commit = commit
+    assert stored_lines(store) == expected_lines()
+    assert store.compact() == 6
+    assert stored_lines(store) == expected_lines()
+    assert all(len(table.inputFiles()) <= 10 for table in store.tables().values())
+    assert store.unused_folders() == []
+    # Another object did not write the parts, so it removes none of them.
+    write_gzip_log(f"{root}/logs", "5.log.gz", LOG_LINES[:2])
+    other = IncrementalLogTables(spark, f"{root}/store")
+    assert other.run(f"{root}/logs", f"{root}/blobs") == 7
+    before = stored_lines(other)
+    assert other.compact() == 8
+    assert stored_lines(store) == before
+    assert other.unused_folders()
+
+
 def test_day_partitions_rewrite_one_day(spark):
     root = tempfile.mkdtemp(prefix="days-")
     day1 = log_frame(spark, LOG_LINES, "fe-n1-20240105-10.log.gz")
