@@ -1,10 +1,11 @@
 """Packing documents into training sequences by multiway differencing.
 
 Documents are tokenised and end with a separator id.  Whole sequences are cut
-off long documents first.  The remainders are shared out over windows by
+off long documents first.  The remainders are cut into smaller pieces and shared out over windows by
 Karmarkar-Karp differencing: the two partial partitions with the largest
 imbalances are merged, heavy windows of one with light windows of the other,
-until one partition with nearly equal windows is left.
+until one partition with nearly equal windows is left.  If a window is too full, their
+number rises.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from tokenizers import Tokenizer
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 #: Remainders that are shared out together; bounds a task's memory.
-GROUP = 256
+GROUP = 512
+#: Remainders are cut into pieces of at most this part of a sequence.
+CUT = 5
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's byte pairs were learned: pairs never cross these pieces.
@@ -93,34 +96,34 @@ def nearly_equal_windows(sizes: list[int], count: int) -> list[list[int]]:
 def fitted_windows(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
     """Windows of pieces (position in ``sizes``, start, length) that hold at most ``capacity``.
 
-    The windows are as many as the total needs.  What a window holds beyond the
-    capacity is cut off and fills windows with room; what is left after that opens
-    further windows.
+    Remainders are cut into equal pieces of at most a ``CUT``-th of the capacity, which
+    differencing can balance closely.  The windows are as many as the total needs, and
+    one more as long as any of them exceeds the capacity.
     """
-    count = -(-sum(sizes) // capacity)
-    windows = [[(k, 0, sizes[k]) for k in window] for window in nearly_equal_windows(sizes, count)]
-    excess = []
-    for window in windows:
-        over = sum(length for *_, length in window) - capacity
-        while over > 0:
-            item, start, length = window.pop()
-            cut = min(over, length)
-            if cut < length:
-                window.append((item, start, length - cut))
-            excess.append((item, start + length - cut, cut))
-            over -= cut
-    for window in windows:
-        room = capacity - sum(length for *_, length in window)
-        while room > 0 and excess:
-            item, start, length = excess.pop()
-            part = min(room, length)
-            window.append((item, start, part))
-            if part < length:
-                excess.append((item, start + part, length - part))
-            room -= part
-    while excess:
-        windows.append([excess.pop()])
-    return windows
+    pieces = []
+    for k, size in enumerate(sizes):
+        parts = -(-size * CUT // capacity)
+        edges = [size * part // parts for part in range(parts + 1)] if parts else []
+        pieces += [(k, start, stop - start) for start, stop in zip(edges, edges[1:], strict=False)]
+    lengths = [length for *_, length in pieces]
+    count = -(-sum(lengths) // capacity)
+    while True:
+        windows = nearly_equal_windows(lengths, count)
+        if all(sum(lengths[k] for k in window) <= capacity for window in windows):
+            return [_joined(sorted(pieces[k] for k in window)) for window in windows]
+        count += 1
+
+
+def _joined(pieces: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Sorted pieces, with those that follow each other in one remainder as one."""
+    found = pieces[:1]
+    for item, start, length in pieces[1:]:
+        last = found[-1]
+        if last[0] == item and last[1] + last[2] == start:
+            found[-1] = (item, last[1], last[2] + length)
+        else:
+            found.append((item, start, length))
+    return found
 
 
 def _packed(batches: Iterator[pa.RecordBatch], folder: str, capacity: int) -> Iterator[pa.RecordBatch]:
@@ -178,9 +181,9 @@ def pack_sequences(
     the result is a piece: doc_id, start (the document's ids before it), ids
     (little-endian unsigned 32-bit), doc_tokens (the document's ids with its
     separator), sequence_id and offset (its place in the sequence).  Every id lies
-    in exactly one piece; an empty text still has its separator.  Sequences hold
-    documents of one input partition, and all but about one for each ``GROUP``
-    documents are full.  ``tokenizer_folder`` holds the vocabulary on every
+    in exactly one piece; an empty text still has its separator, and repeated rows are
+    packed as often as they occur.  Sequences hold documents of one input partition and
+    are nearly full, but for the last ``GROUP`` documents of a partition.  ``tokenizer_folder`` holds the vocabulary on every
     executor and defaults to the environment variable TOKENIZER_DIR.
     """
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
