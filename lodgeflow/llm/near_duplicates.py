@@ -2,9 +2,9 @@
 
 A document is the set of its distinct runs of five words.  Each set keeps the
 low bits of 256 minima: eight bits each for finding candidates, where eight
-minima form one 64-bit band key, and two bits each for an estimate, packed into
-eight longs.  Two sets that share a band key are candidates; the number of
-minima with equal bits, corrected for the quarter that agree by chance,
+minima form one 64-bit band key, and four bits each for an estimate, packed into
+sixteen longs.  Two sets that share a band key are candidates; the number of
+minima with equal bits, corrected for the sixteenth that agree by chance,
 estimates their similarity; those that may reach the threshold are compared on
 their full sets.
 """
@@ -28,11 +28,11 @@ MINIMA = 256
 #: times, and one of 0.8 once in 350.
 ROWS = 8
 #: Standard deviations of the bit estimate that a candidate may fall below the threshold.
-MARGIN = 5
+MARGIN = 4
 #: All members of a band are first compared with so many of its central ones.
 CENTRES = 8
 #: Low bits of each minimum in the estimate, and the longs that hold them.
-BITS = 2
+BITS = 4
 WORDS = [f"b{k}" for k in range(MINIMA * BITS // 64)]
 #: Shingles hashed by all functions in one step; bounds memory for long documents.
 CHUNK = 1024
@@ -129,15 +129,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def estimated_similarity(a: str, b: str) -> Column:
     """Similarity by equal low bits of the minima in two rows.
 
-    Differing bits are found by exclusive or; the two of a minimum are folded into
-    one and counted.  Unrelated minima agree in a quarter of all cases.
+    Differing bits are found by exclusive or; those of a minimum are folded into its
+    lowest one and counted.  Unrelated minima agree by chance once in 2 ** ``BITS`` cases.
     """
-    pairs = F.lit(0x5555555555555555)
+    lowest = F.lit(sum(1 << k for k in range(0, 64, BITS)))
     unequal = F.lit(0)
     for word in WORDS:
         differing = F.col(f"{a}.{word}").bitwiseXOR(F.col(f"{b}.{word}"))
-        folded = differing.bitwiseOR(F.shiftrightunsigned(differing, 1)).bitwiseAND(pairs)
-        unequal = unequal + F.bit_count(folded)
+        either = differing
+        for k in range(1, BITS):
+            either = either.bitwiseOR(F.shiftrightunsigned(differing, k))
+        unequal = unequal + F.bit_count(either.bitwiseAND(lowest))
     return 1 - unequal / MINIMA / (1 - 0.5**BITS)
 
 

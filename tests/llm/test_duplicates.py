@@ -153,7 +153,7 @@ def test_hardly_any_pair_at_the_threshold_is_lost(large, small):
     for _ in range(20_000):
         shingles = np.sort(rng.integers(0, 2**64 - 1, large, dtype=np.uint64))
         (a, a_bands), (b, b_bands) = _signature(shingles), _signature(np.delete(shingles, range(large - small)))
-        estimate = 1 - np.mean((a ^ b) & 3 != 0) / 0.75
+        estimate = 1 - np.mean((a ^ b) % 2**near_duplicates.BITS != 0) / (1 - 0.5**near_duplicates.BITS)
         lost += estimate < least or not (a_bands == b_bands).any()
     assert lost <= 5
 
