@@ -7,11 +7,13 @@ which all rows of a conversation meet splits the busy ones over many tasks.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import fields as FS
-from lodgeflow.functions.times import is_real_time
+from lodgeflow.functions.times import epoch_seconds, is_real_time
 from lodgeflow.operators.analytics import count_if, known_dcx
 from lodgeflow.operators.availability import KEY, key_join
 from lodgeflow.operators.bookings import confirmed_events, sell_records
@@ -123,3 +125,75 @@ def booking_choice_sets(offers: DataFrame, bookings: DataFrame, part_rows: int =
             F.max(F.coalesce(hotel, F.lit(False))).alias("hotel_booked"), F.max(F.coalesce(room, F.lit(False))).alias("room_booked"),
         )
     )
+
+
+def search_paths(offers: DataFrame, least_share: float = 0.01) -> DataFrame:
+    """The orders of different cities in which many conversations search them.
+
+    ``offers`` holds the rows of single-hotel responses.  Returned are path (city codes
+    joined by ``>``), cities and conversations, for paths that at least two conversations and
+    ``least_share`` of all follow.  Paths grow by one city at a time.  Of each conversation only the
+    earliest end of a path is kept: whatever can follow a later end can follow that one.
+    """
+    known = known_dcx(offers).where(is_real_time(F.col("generate_time")) & (F.col("city_code") != FS.CITY_CODE.miss))
+    times = stored(
+        known.groupBy("dcx_id", F.col("city_code").alias("city")).agg(F.sort_array(F.collect_set("generate_time")).alias("times")),
+        "search-times",
+    )
+    least = max(2, ceil(round(least_share * times.select("dcx_id").distinct().count(), 6)))
+    ends = times.select("dcx_id", F.array("city").alias("path"), F.get("times", F.lit(0)).alias("end"))
+    found = times.select(F.lit("").alias("path"), F.lit(0).alias("cities"), F.lit(0).cast("long").alias("conversations")).limit(0)
+    while True:
+        frequent = ends.groupBy("path").agg(F.count("*").alias("conversations")).where(F.col("conversations") >= least)
+        frequent = stored(frequent, "frequent-paths")
+        if frequent.isEmpty():
+            return found
+        longer = frequent.where(F.size("path") > 1)
+        found = found.unionByName(longer.select(F.array_join("path", ">").alias("path"), F.size("path").alias("cities"), "conversations"))
+        later = F.get(F.filter("times", lambda time: time > F.col("end")), F.lit(0))
+        ends = ends.join(frequent, "path", "left_semi").join(times, "dcx_id").where(~F.array_contains("path", F.col("city")))
+        ends = stored(
+            ends.select("dcx_id", F.concat("path", F.array("city")).alias("path"), later.alias("end")).where("end is not null"),
+            "path-ends",
+        )
+
+
+#: Robust standard scores above this mark a conversation as automated.
+AUTOMATED = 3.5
+#: Makes the median distance from the median comparable with a standard deviation.
+NORMAL = 1.4826
+
+
+def _median_gaps(moments: DataFrame) -> DataFrame:
+    """dcx_id and the median time between successive requests, from their number (n) in each second."""
+    order = Window.partitionBy("dcx_id").orderBy("second")
+    gaps = moments.withColumn("gap", F.lead("second").over(order) - F.col("second"))
+    each = F.explode(F.array(F.struct(F.lit(0).cast("long").alias("gap"), (F.col("n") - 1).alias("times")),
+                             F.struct("gap", F.lit(1).cast("long").alias("times"))))
+    counts = gaps.select("dcx_id", each.alias("g")).select("dcx_id", "g.*").where("gap is not null and times > 0")
+    counts = counts.groupBy("dcx_id", "gap").agg(F.sum("times").alias("times"))
+    up_to = F.sum("times").over(Window.partitionBy("dcx_id").orderBy("gap"))
+    everything = F.sum("times").over(Window.partitionBy("dcx_id"))
+    ranked = counts.select("dcx_id", "gap", up_to.alias("up_to"), everything.alias("total"))
+    middle = [F.min(F.when(2 * F.col("up_to") >= F.col("total") + k, F.col("gap"))) for k in (0, 1)]
+    return ranked.groupBy("dcx_id").agg(((middle[0] + middle[1]) / 2).alias("median_gap_seconds"))
+
+
+def automated_conversations(parsed: DataFrame) -> DataFrame:
+    """Requests of each conversation, their median gap, and whether they are far more than usual.
+
+    The score compares the logarithm of the number of requests with its median over all
+    conversations, in units of the median distance from it, so crawlers don't hide
+    themselves by widening the spread.  Requests are combined by second first.
+    """
+    requests = known_dcx(parsed.where(F.col("is_request"))).select(*POSITION, "dcx_id", "generate_time").distinct()
+    moments = requests.groupBy("dcx_id", epoch_seconds(F.col("generate_time")).alias("second")).agg(F.count("*").alias("n"))
+    counts = moments.groupBy("dcx_id").agg(F.sum("n").alias("requests")).withColumn("x", F.log("requests"))
+    middle = counts.agg(F.median("x")).scalar()
+    away = counts.select(F.abs(F.col("x") - middle).alias("away")).agg(F.median("away")).scalar()
+    scored = counts.withColumn("middle", middle).withColumn("away", away)
+    score = F.when(F.col("away") > 0, (F.col("x") - F.col("middle")) / (NORMAL * F.col("away")))
+    return scored.join(_median_gaps(moments.where("second is not null")), "dcx_id", "left").select(
+        "dcx_id", "requests", "median_gap_seconds", score.alias("score"),
+        F.coalesce(score > AUTOMATED, F.lit(False)).alias("automated"),
+    )

@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import permutations
 from math import log
 from statistics import median
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators import availability as A
 from lodgeflow.operators import likelihood as L
+from lodgeflow.operators import repairs as R
 from lodgeflow.operators import shopping as S
 from lodgeflow.operators.parse import parse_log
 from lodgeflow.plans import shopping
@@ -120,3 +122,41 @@ def test_stored_model_scores_new_conversations(spark, data_dir):
     new = shopping.score_new_conversations(spark, folder, path).collect()
     assert {r.dcx_id for r in new} == set(past)
     assert median(abs(r.probability - past[r.dcx_id].probability) for r in new) < 0.05
+
+
+def test_paths_equal_those_of_a_search_through_all_orders(spark):
+    rng = random.Random(9)
+    rows = [(f"D{rng.randrange(12)}", rng.choice("ABCD"), f"2024-01-05 10:00:{rng.randrange(30):02d}") for _ in range(150)]
+    rows += [("noDCXid", "A", "2024-01-05 10:00:00"), ("D1", "noCityCodeFound", "2024-01-05 10:00:00"), ("D1", "A", "1970-01-01 12:00:00")]
+    searches = {}
+    for session, city, time in rows[:150]:
+        searches.setdefault(session, set()).add((time, city))
+
+    def follows(session, path):
+        last = ""
+        for city in path:
+            last = min((time for time, c in searches[session] if c == city and time > last), default=None)
+            if last is None:
+                return False
+        return True
+
+    expected = set()
+    for n in (2, 3, 4):
+        for path in permutations("ABCD", n):
+            count = sum(follows(session, path) for session in searches)
+            if count >= 4:
+                expected.add((">".join(path), n, count))
+    offers = spark.createDataFrame(rows, "dcx_id string, city_code string, generate_time string")
+    assert {tuple(row) for row in S.search_paths(offers, 4 / len(searches)).collect()} == expected
+    assert S.search_paths(offers.limit(0)).count() == 0
+
+
+# Log lines made up for the test, with the template of each.
+@pytest.mark.parametrize("line, template", [
+    ('2024/01/05 10:00:00.123 fe-n01 INFO [gc] Len=12 pause 3ms', '#/#/# #:#:#.# fe-# INFO [gc] Len=# pause #'),
+    ('[PFX: a:b1:2] <X id="A1" EchoToken="M2" v="3" w="">n1', '[PFX] <X id="A1" EchoToken="M2" v="" w="">#'),
+    ('a="1" b="2', 'a="" b="#'), ('x id="1 2" "3" é4', 'x id="1 2" "" é#'), ("", ""), ("[PFX: open 1", "[PFX: open #"),
+])
+def test_templates_keep_the_fixed_words(spark, line, template):
+    log = log_frame(spark, [line, line])
+    assert [tuple(row) for row in R.line_templates(log.union(log)).collect()] == [(template, 2, line)]
