@@ -22,6 +22,7 @@ run is skipped, so a repeated batch changes nothing.
 from __future__ import annotations
 
 import json
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ from lodgeflow.sources.files import delimited_line, file_name, scan_booking_file
 from lodgeflow.sources.scratch import scratch_dir, stored
 
 RUN = "run"
+#: The column of a stored row that names its file.
+FILE = "source_file"
+#: Files received, with what tells whether one has changed and the run that stored it.
+FILES = "name string, bytes long, changed long, lines long, digest string, delivered int"
+#: Compaction writes one file for each so many bytes.
+FILE_BYTES = 64 * 2**20
 
 
 class CommitLog:
@@ -153,7 +160,7 @@ class IncrementalLogTables:
         """The rows of ``part`` that ``runs`` stored and no later run of them replaced."""
         kind = "bookings" if part == "records" else "logs"
         numbers = sorted(r for r, manifest in runs.items() if part == "files" or manifest[kind])
-        schema = self._schemas()[part]
+        schema = self._schemas[part]
         if not numbers:
             return self.spark.createDataFrame([], schema)
         paths = [self._path(part, r) for r in numbers]
@@ -167,19 +174,18 @@ class IncrementalLogTables:
         rows = rows.join(again, FILE, "left").where(F.col("last").isNull() | (F.col(RUN) >= F.col("last")))
         return rows.select(*schema.names)
 
+    @cached_property
     def _schemas(self) -> dict[str, StructType]:
-        if not hasattr(self, "_known_schemas"):
-            nothing = parse_log(self.spark.createDataFrame([], "log_file string, line_no bigint, line string"))
-            no_blobs = self.spark.createDataFrame([], "blob_file string, line_no bigint, line string")
-            self._known_schemas = {part: rows.schema for part, rows in _log_parts(nothing).items()} | {
-                "records": _file_records(no_blobs).schema, "files": StructType.fromDDL(FILES),
-            }
-        return self._known_schemas
+        nothing = parse_log(self.spark.createDataFrame([], "log_file string, line_no bigint, line string"))
+        no_blobs = self.spark.createDataFrame([], "blob_file string, line_no bigint, line string")
+        return {part: rows.schema for part, rows in _log_parts(nothing).items()} | {
+            "records": _file_records(no_blobs).schema, "files": StructType.fromDDL(FILES),
+        }
 
     def tables(self) -> dict[str, DataFrame]:
         """The five tables by name, over the latest contents of all files."""
         runs = self._current_runs()
-        parts = {part: self._read(part, runs) for part in self._schemas() if part != "files"}
+        parts = {part: self._read(part, runs) for part in self._schemas if part != "files"}
         out = settled_tables({part: parts[part].drop(FILE) for part in PARTS})
         out[RESERVATIONS] = B.reservations_table(parts["events"].drop(FILE).distinct(), parts["records"])
         return out
@@ -199,7 +205,7 @@ class IncrementalLogTables:
         if len(runs) < 2:
             return None
         run = max(runs) + 1
-        for part in self._schemas():
+        for part in self._schemas:
             rows = self._read(part, runs)
             if part == "files":
                 latest = Window.partitionBy("name").orderBy(F.desc("delivered"))
@@ -217,18 +223,10 @@ class IncrementalLogTables:
         """Folders of parts that a compaction replaced, once nothing reads them any more free to be deleted."""
         current = self._current_runs()
         replaced = [r for r in self.commits.runs() if r not in current]
-        paths = [self._path(part, r) for part in self._schemas() for r in replaced]
+        paths = [self._path(part, r) for part in self._schemas for r in replaced]
         return [path for path in paths if fs.exists(self.spark, path)]
 
 
-#: The column of a stored row that names its file.
-FILE = "source_file"
-#: Files received, with what tells whether one has changed and the run that stored it.
-FILES = "name string, bytes long, changed long, lines long, digest string, delivered int"
-#: Compaction writes one file for each so many bytes.
-FILE_BYTES = 64 * 2**20
-
-
 def _log_parts(parsed: DataFrame) -> dict[str, DataFrame]:
     named = parsed.withColumn(FILE, F.col("log_file"))
     return {**table_parts(named, (FILE,)), "events": B.booking_events(named, (FILE,))}
