@@ -131,17 +131,19 @@ def _json_records(text: Column) -> Column:
     return F.when(~F.exists(records, lambda record: record.isNull()), records)
 
 
-def parsed_blob_lines(blobs: DataFrame) -> DataFrame:
-    """Each booking-file row with its records parsed: null ``records`` marks a bad line.
+def line_records(line: Column) -> Column:
+    """The records of a booking-file line, null for a bad one.
 
     A line may hold one JSON object or an array of objects.  Whether it does is judged
     by the line as written; values are read as text, so numbers keep their digits.
     """
-    text = repair_quotes(F.col("line"))
-    read = blobs.select(
-        *BLOB_POSITION, "line", _json_records(text).isNotNull().alias("_good"), _json_records(quote_numbers(text)).alias("records")
-    )
-    return read.select(*BLOB_POSITION, "line", F.when(F.col("_good"), F.col("records")).alias("records"))
+    text = repair_quotes(line)
+    return F.when(_json_records(text).isNotNull(), _json_records(quote_numbers(text)))
+
+
+def parsed_blob_lines(blobs: DataFrame) -> DataFrame:
+    """Each booking-file row with its records parsed: null ``records`` marks a bad line."""
+    return blobs.select(*BLOB_POSITION, "line", line_records(F.col("line")).alias("records"))
 
 
 def booking_records(blobs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -49,11 +49,12 @@ LINE_FIELD_COLUMNS = [
 PARSED_LINE_COLUMNS = POSITION + ["is_request", "is_response", "is_booking"] + LINE_FIELD_COLUMNS
 
 ROOM_LITERAL_KEEP = r"<\/RoomStay>"
+FOR_SALE = 'AvailabilityStatus="AvailableForSale"'
 
 
 def room_gate(line: Column) -> Column:
     """The line lists room stays and at least one room is for sale."""
-    return line.contains("<RoomStays") & line.contains('AvailabilityStatus="AvailableForSale"')
+    return line.contains("<RoomStays") & line.contains(FOR_SALE)
 
 
 def hotel_gate(line: Column) -> Column:

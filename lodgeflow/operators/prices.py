@@ -1,7 +1,7 @@
-"""Offered prices of multi-hotel responses, read from their hotel fragments.
+"""Offered prices, read from the hotel and room fragments of responses.
 
 Each hotel fragment of a complete hotel list names one offered hotel and its
-price tag.  The fragments are read from the log text again rather than kept in
+price tag; each room fragment names a room with its rate and price.  The fragments are read from the log text again rather than kept in
 the parsed rows, so the shared parse stays narrow for the jobs that need no
 prices.
 """
@@ -15,8 +15,11 @@ from lodgeflow.functions import fields as FS
 from lodgeflow.functions.correlation import correlation_columns
 from lodgeflow.functions.text import first_group, first_or
 from lodgeflow.operators import availability as A
-from lodgeflow.operators.parse import hotel_fragment_texts, hotel_gate, parse_log
-from lodgeflow.operators.routing import POSITION, relevant_lines
+from lodgeflow.functions.times import is_real_time, real_date
+from lodgeflow.operators.parse import (
+    FOR_SALE, hotel_fragment_texts, hotel_gate, parse_log, room_fragment_texts, room_gate, room_pieces,
+)
+from lodgeflow.operators.routing import POSITION, relevant_lines, response_lines
 
 # Price attributes of a hotel fragment: an amount and a three-letter currency code.
 AMOUNT = r'AmountAfterTax="([0-9]+(\.[0-9]+)?)"'
@@ -76,3 +79,41 @@ def price_by_city(fragments: DataFrame) -> DataFrame:
         F.when(F.col("priced") > 0, F.col("total_amount").cast("double") / F.col("priced"))
         .alias("avg_amount"),
     )
+
+
+STAY = ["property_id", "checkin_date", "checkout_date"]
+
+
+def availability_cache(log: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The rooms for sale in the latest answer for each hotel and stay, with their lowest price.
+
+    Only responses that answer a single-hotel request count, cut ones included.  If the latest one
+    sells no room, the stay gives no row, so a cache never offers what is sold out.  A response
+    stays one row with its rooms in an array until the latest is known, and
+    each task sends on only the latest that it has seen.
+    """
+    line = F.col("line")
+    room = F.transform(
+        F.filter(room_fragment_texts(F.col("pieces")), lambda text: text.contains(FOR_SALE)),
+        lambda text: F.struct(
+            FS.field_column(text, FS.ROOM_TYPE), FS.field_column(text, FS.RATE_CODE),
+            first_group(text, CURRENCY).alias("currency"), first_group(text, AMOUNT).cast("double").alias("price"),
+        ),
+    )
+    responses = response_lines(log).withColumn("pieces", F.when(room_gate(line), room_pieces(line)))
+    answers = responses.select(
+        *POSITION, *correlation_columns(line), FS.field_column(line, FS.PROPERTY_ID), FS.generate_time(line),
+        FS.field_column(line, FS.CHECKIN_DATE), FS.field_column(line, FS.CHECKOUT_DATE),
+        room.alias("rooms"),
+    ).where(
+        ~F.col("property_id").isin("", FS.PROPERTY_ID.miss) & is_real_time(F.col("generate_time"))
+        & real_date(F.col("checkin_date")).isNotNull() & real_date(F.col("checkout_date")).isNotNull()
+    )
+    keys = A.single_request_keys(parse_log(log)) if keys is None else keys
+    latest = A.key_join(answers, keys, "left_semi").groupBy(*STAY).agg(
+        F.max(F.struct(F.col("generate_time").alias("seen_at"), *POSITION, "rooms")).alias("answer")
+    )
+    rooms = latest.select(*STAY, F.col("answer.seen_at").alias("seen_at"), F.inline("answer.rooms"))
+    return rooms.groupBy(*STAY, "room_type", "rate_code", "currency").agg(
+        F.min("price").alias("price"), F.max("seen_at").alias("seen_at")
+    )

@@ -9,6 +9,8 @@ costs a re-read of the scratch table, not of the gzip logs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,26 @@ def read_log_tables(spark: SparkSession, output_folder: str) -> DataFrame:
     )
 
 
+def compare_log_tables(spark: SparkSession, old_folder: str, new_folder: str) -> DataFrame:
+    """Lines that the output folders of two runs don't hold equally often, with their counts.
+
+    Lines compare exactly; their order and their part files don't matter.  A table that
+    one run did not write counts as empty.  Counts are combined before the shuffle.
+    """
+    sides = []
+    for old, folder in ((True, old_folder.rstrip("/")), (False, new_folder.rstrip("/"))):
+        for table in OUTPUT_TABLES:
+            if fs.exists(spark, f"{folder}/{table}"):
+                lines = spark.read.option("lineSep", "\n").text(f"{folder}/{table}")
+                sides.append(lines.select(F.lit(table).alias("table"), F.col("value").alias("line"), F.lit(old).alias("old")))
+    if not sides:
+        raise FileNotFoundError(f"no output tables under {old_folder} and {new_folder}")
+    counts = reduce(DataFrame.unionByName, sides).groupBy("table", "line").agg(
+        F.count_if("old").alias("old_count"), F.count_if(~F.col("old")).alias("new_count")
+    )
+    return counts.where("old_count <> new_count")
+
+
 def rendered_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Tables rendered as delimited lines and stacked as (table, line)."""
     parts = [render_delimited(df).select(F.lit(name).alias("table"), "line") for name, df in tables.items()]

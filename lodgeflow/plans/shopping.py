@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lodgeflow.operators import availability as A
 from lodgeflow.operators import bookings as B
 from lodgeflow.operators import likelihood as L
+from lodgeflow.operators import prices as P
 from lodgeflow.operators import repairs as R
 from lodgeflow.operators import shopping as S
 from lodgeflow.functions import fields as FS
@@ -51,6 +52,10 @@ def score_new_conversations(spark: SparkSession, folder: str, model_path: str) -
     return L.score_likelihood(evidence, PipelineModel.load(model_path)).drop("booked")
 
 
+def availability_cache(spark: SparkSession, folder: str) -> DataFrame:
+    return P.availability_cache(tables.log_lines(spark, folder))
+
+
 def search_paths(spark: SparkSession, folder: str) -> DataFrame:
     return S.search_paths(A.single_avail_responses_table(parsed(spark, folder)))
 

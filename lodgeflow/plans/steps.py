@@ -10,10 +10,11 @@ per distinct line position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import fields as FS
+from lodgeflow.functions.correlation import correlation_columns
 from lodgeflow.operators import availability as A
 from lodgeflow.operators import bookings as B
 from lodgeflow.operators import parse as P
@@ -22,15 +23,15 @@ from lodgeflow.operators.routing import POSITION
 from lodgeflow.plans.log_tables import rendered_tables
 from lodgeflow.sources import tables
 from lodgeflow.sources.files import write_delimited
-from lodgeflow.sources.scratch import scratch_dir
+from lodgeflow.sources.scratch import scratch_dir, stored
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return tables.log_lines(spark, folder)
 
 
-def _lines(df: DataFrame) -> DataFrame:
-    return df.select(*POSITION, "line").dropDuplicates(POSITION)
+def _distinct_log(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.distinct_log_lines(spark, folder)
 
 
 def _line_fields(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
@@ -41,7 +42,7 @@ def _line_fields(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
 
 def filter_relevant(spark: SparkSession, folder: str) -> DataFrame:
     """Relevant lines: booking replies and multi-single availability requests and responses."""
-    return _lines(R.relevant_lines(_log(spark, folder)))
+    return R.relevant_lines(_distinct_log(spark, folder)).select(*POSITION, "line")
 
 
 def route_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,26 +52,30 @@ def route_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_single_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Request lines naming exactly one hotel reference and one hotel code."""
-    return _lines(R.request_lines(_log(spark, folder)).where(R.is_single_request(F.col("line"))))
+    requests = R.request_lines(_distinct_log(spark, folder))
+    return requests.where(R.is_single_request(F.col("line"))).select(*POSITION, "line")
 
 
-def _classified_response_lines(spark: SparkSession, folder: str, single: bool, gate: str) -> DataFrame:
-    log = _log(spark, folder)
-    parsed = P.parse_log(log)
-    lines = parsed.where(F.col(gate)).select(*POSITION, *A.KEY).dropDuplicates(POSITION)
-    kind = "left_semi" if single else "left_anti"
-    matched = A.key_join(lines, A.single_request_keys(parsed), kind).select(*POSITION)
-    return _lines(R.response_lines(log).join(matched, POSITION, "left_semi"))
+def _classified_response_lines(spark: SparkSession, folder: str, single: bool, gate: Column) -> DataFrame:
+    """Responses that pass ``gate`` and do or don't answer a single request.
+
+    The requests' keys are written first, so that Spark knows their size and moves
+    lines only if the keys are too many to send to all tasks.
+    """
+    keys = stored(A.single_request_keys(P.parse_log(_log(spark, folder))), "single-request-keys")
+    responses = R.response_lines(_distinct_log(spark, folder)).where(gate)
+    keyed = responses.select(*POSITION, "line", *correlation_columns(F.col("line")))
+    return A.key_join(keyed, keys, "left_semi" if single else "left_anti").select(*POSITION, "line")
 
 
 def filter_sellable_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Responses answering a single request that list room stays with one for sale."""
-    return _classified_response_lines(spark, folder, True, "room_gate")
+    return _classified_response_lines(spark, folder, True, P.room_gate(F.col("line")))
 
 
 def filter_complete_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Responses answering no single request whose hotel list is complete."""
-    return _classified_response_lines(spark, folder, False, "hotel_gate")
+    return _classified_response_lines(spark, folder, False, P.hotel_gate(F.col("line")))
 
 
 def filter_sell_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,10 +87,8 @@ def filter_sell_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def unescape_blob_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Booking-file lines with every doubled quote turned into one."""
-    blobs = tables.booking_blobs(spark, folder)
-    return blobs.select(*B.BLOB_POSITION, B.repair_quotes(F.col("line")).alias("line")).dropDuplicates(
-        B.BLOB_POSITION
-    )
+    blobs = tables.distinct_booking_blobs(spark, folder)
+    return blobs.select(*B.BLOB_POSITION, B.repair_quotes(F.col("line")).alias("line"))
 
 
 def flatten_bookings(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +226,7 @@ def join_bookings_to_blobs(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_offers(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct room offers and hotel offers, as (table, line)."""
-    parsed = P.parse_log(_log(spark, folder))
+    parsed = stored(P.parse_log(_log(spark, folder)), "parsed-log")
     keys = A.single_request_keys(parsed)
     return rendered_tables({
         "singleAvailRS": A.single_avail_responses_table(parsed, keys),
@@ -237,7 +240,7 @@ def distinct_booking_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_delimited_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The five output tables written as delimited text to a scratch folder and read back."""
-    parsed = P.parse_log(_log(spark, folder))
+    parsed = stored(P.parse_log(_log(spark, folder)), "parsed-log")
     records = B.booking_records(tables.booking_blobs(spark, folder))
     out = scratch_dir(spark, "delimited")
     outputs = A.availability_tables(parsed)
