@@ -22,6 +22,7 @@ from lodgeflow.operators.routing import POSITION, request_lines
 from lodgeflow.functions.correlation import correlation_columns
 from lodgeflow.plans.availability import parsed
 from lodgeflow.sources import tables
+from lodgeflow.sources.scratch import stored
 
 
 def _requests(p: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,18 +43,28 @@ def _offers(p: DataFrame, columns: list[str]) -> DataFrame:
     return A.offer_projection(p, columns)
 
 
+def _shopped_and_booked(spark: SparkSession, folder: str, column: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct (``column``, key) of all offers, and the reservations.
+
+    What both need of the log is parsed and written once, instead of once for offers,
+    request keys and booking replies each.
+    """
+    needed = [
+        "is_single", "is_booking", "room_gate", "hotel_gate", "rooms", "hotels", *A.PROPERTY_COLUMNS, *A.KEY,
+        "booking_chain", "confirmation_number", "sap_name", "sap_type", "sap_product", "sign_value", "generate_time",
+    ]
+    rows = parsed(spark, folder).where("is_single or is_booking or room_gate or hotel_gate").select(*needed)
+    p = stored(rows, "offers-and-bookings")
+    return _offers(p, [column, *A.KEY]), _reservations(spark, folder, p)
+
+
 def look_to_book_by_chain(spark: SparkSession, folder: str) -> DataFrame:
-    p = parsed(spark, folder)
-    offers = _offers(p, ["chain_code", *A.KEY])
-    return AN.look_to_book_by_chain(offers, _reservations(spark, folder, p))
+    return AN.look_to_book_by_chain(*_shopped_and_booked(spark, folder, "chain_code"))
 
 
 def look_to_book_by_property(spark: SparkSession, folder: str) -> DataFrame:
-    p = parsed(spark, folder)
-    offers = _offers(p, ["property_id", *A.KEY])
-    return AN.look_to_book_by_property(
-        offers, _reservations(spark, folder, p), tables.hotel_properties(spark, folder)
-    )
+    offers, reservations = _shopped_and_booked(spark, folder, "property_id")
+    return AN.look_to_book_by_property(offers, reservations, tables.hotel_properties(spark, folder))
 
 
 def request_volume_by_office_hour(spark: SparkSession, folder: str) -> DataFrame:

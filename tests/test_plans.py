@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from lodgeflow.plans import audits, availability, bookings, reports
+from lodgeflow.plans import audits, availability, bookings, reports, steps
 
 JOBS = [
     availability.single_avail_requests,
@@ -44,3 +44,11 @@ def test_relevance_filter_and_pruning_reach_the_scan(spark, data_dir):
 def test_copies_of_lines_are_dropped_by_hashing(spark, data_dir, job):
     text = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+@pytest.mark.parametrize("job", [
+    steps.filter_relevant, steps.filter_single_requests, steps.filter_sellable_responses,
+    steps.filter_complete_responses, steps.unescape_blob_quotes,
+], ids=lambda j: j.__name__)
+def test_line_filters_leave_text_in_its_task(spark, data_dir, job):
+    assert "Exchange hashpartitioning" not in plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
