@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import audits as AU
 from lodgeflow.sources import tables
-from lodgeflow.sources.scratch import scratch_dir
+from lodgeflow.sources.scratch import quarantine_dir
 
 
 def duplicate_line_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +28,9 @@ def line_size_stats(spark: SparkSession, folder: str) -> DataFrame:
 def log_line_validation(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Write the problem rows of the folder's log to a quarantine table and return it.
 
-    ``quarantine`` defaults to a new folder under the checkpoint root.
+    ``quarantine`` defaults to this run's part of ``quarantine/log_line_problems`` under
+    the checkpoint root.
     """
-    target = quarantine or scratch_dir(spark, "line-problems")
+    target = quarantine or quarantine_dir(spark, "log_line_problems")
     AU.log_line_validation(tables.log_lines(spark, folder)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeflow.operators import bookings as B
 from lodgeflow.plans.availability import parsed
 from lodgeflow.sources import tables
-from lodgeflow.sources.scratch import scratch_dir
+from lodgeflow.sources.scratch import quarantine_dir
 
 
 def booking_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,10 +25,10 @@ def sell_records(spark: SparkSession, folder: str) -> DataFrame:
 def blob_quarantine(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Write the unreadable booking-file lines to a quarantine table and return it.
 
-    Good lines are left to ``booking_records``.  ``quarantine`` defaults to a
-    new folder under the checkpoint root.
+    Good lines are left to ``booking_records``.  ``quarantine`` defaults to this
+    run's part of ``quarantine/booking_lines`` under the checkpoint root.
     """
-    target = quarantine or scratch_dir(spark, "blob-quarantine")
+    target = quarantine or quarantine_dir(spark, "booking_lines")
     B.blob_quarantine(tables.booking_blobs(spark, folder)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

@@ -247,8 +247,11 @@ def log_date(log_file: str = "log_file"):
 
 
 def day_tables(log: DataFrame) -> DataFrame:
-    """The four availability tables computed within each log day, as (log_date, table, line)."""
-    parsed = parse_log(log).withColumn(LOG_DATE, log_date())
+    """The four availability tables computed within each log day, as (log_date, table, line).
+
+    The parsed lines are written first, so that the tables don't parse the log once each.
+    """
+    parsed = stored(parse_log(log).withColumn(LOG_DATE, log_date()), "parsed-log")
     scope = (LOG_DATE,)
     parts = []
     for name, df in A.availability_tables(parsed, dedupe=True, scope=scope).items():
@@ -267,9 +270,8 @@ def write_day_partitions(log: DataFrame, target: str, days: list[str] | None = N
     all of them: a day left without rows keeps one row without a table, which
     readers leave out.
     """
-    rows = day_tables(log)
+    rows = day_tables(log if days is None else log.where(log_date().cast("string").isin(*days)))
     if days is not None:
-        rows = day_tables(log.where(log_date().cast("string").isin(*days)))
         emptied = log.sparkSession.createDataFrame([(day, None, None) for day in days], "day string, table string, line string")
         rows = rows.unionByName(emptied.select(F.to_date("day").alias(LOG_DATE), "table", "line"))
     (

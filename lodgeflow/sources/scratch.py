@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def quarantine_dir(spark: SparkSession, table: str) -> str:
+    """A new run's folder of a quarantine table: ``quarantine/<table>/run=<UTC time>-<id>`` under the checkpoint root.
+
+    Reading ``quarantine/<table>`` gives the rows of all runs with their ``run``.
+    """
+    now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{checkpoint_root(spark).rstrip('/')}/quarantine/{table}/run={now}-{uuid.uuid4().hex[:6]}"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a scratch folder and read it back.
 

@@ -4,9 +4,11 @@ from collections import Counter
 
 import pytest
 
+from lodgeflow.plans import audits
 from lodgeflow.plans.incremental import BookingStatusStore, IncrementalLogTables, read_day_partitions, write_day_partitions
-from lodgeflow.plans.log_tables import read_log_tables, run_log_tables
+from lodgeflow.plans.log_tables import compare_log_tables, read_log_tables, run_log_tables
 from lodgeflow.operators import bookings as B
+from lodgeflow.sources.scratch import checkpoint_root
 
 from files import write_gzip_log, write_text
 from golden import BLOB_LINES, EXPECTED, LOG_LINES, blob_frame, log_frame
@@ -204,3 +206,25 @@ def test_booking_status_ignores_repeated_batches(spark):
     once = {r.confirmation_number: tuple(r)[1:] for r in B.booking_status(B.booking_records(blobs)).collect()}
     assert got == once
     assert got["12345678"] == (2, 1, 3, "cancelled")
+
+
+def test_quarantine_keeps_the_rows_of_every_run(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    rows = [audits.log_line_validation(spark, folder).count() for _ in range(2)]
+    runs = spark.read.parquet(f"{checkpoint_root(spark)}/quarantine/log_line_problems").groupBy("run").count().collect()
+    assert rows[0] == rows[1] > 0
+    assert [r["count"] for r in runs].count(rows[0]) >= 2
+
+
+def test_compared_folders(spark, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    write_text(f"{old}/singleAvailRQ", "part-0", ["a,b", "a,b", "A,b", " x ", ""])
+    write_text(f"{new}/singleAvailRQ", "part-7", ["", "a,b"])
+    write_text(f"{new}/singleAvailRQ", "part-8", ["A,b", "x"])
+    write_text(f"{new}/df_reserv", "part-0", ["r", "r"])
+    expected = {("singleAvailRQ", "a,b", 2, 1), ("singleAvailRQ", " x ", 1, 0), ("singleAvailRQ", "x", 0, 1), ("df_reserv", "r", 0, 2)}
+    assert set(map(tuple, compare_log_tables(spark, old, new).collect())) == expected
+    assert {(t, v, m, n) for t, v, n, m in expected} == set(map(tuple, compare_log_tables(spark, new, old).collect()))
+    assert compare_log_tables(spark, old, old + "/").count() == 0
+    with pytest.raises(FileNotFoundError):
+        compare_log_tables(spark, f"{old}/none", f"{new}/none")
