@@ -34,7 +34,7 @@ from lodgeflow.operators.parse import parse_log
 from lodgeflow.plans.growing_tables import PARTS, settled_tables, table_parts
 from lodgeflow.plans.log_tables import RESERVATIONS, rendered_tables
 from lodgeflow.sources import fs, tables
-from lodgeflow.sources.files import delimited_line, file_name, scan_booking_file, scan_gzip_logs
+from lodgeflow.sources.files import delimited_line, file_name, file_stamps, read_lines, scan_booking_file, scan_gzip_logs
 from lodgeflow.sources.scratch import scratch_dir, stored
 
 RUN = "run"
@@ -138,13 +138,12 @@ class IncrementalLogTables:
         compared by the number of their lines and a sum over the lines' hashes.
         """
         spark, folder = self.spark, folder.rstrip("/")
-        arrived = [status for status in fs.list_files(spark, folder) if status[0].endswith(suffix)]
-        stamps = spark.createDataFrame(arrived, "name string, bytes long, changed long")
+        stamps = file_stamps(spark, folder, suffix)
         opened = stored(stamps.join(known, ["name", "bytes", "changed"], "left_anti"), "arrived-files")
         paths = [f"{folder}/{row.name}" for row in opened.collect()]
         if not paths:
             return known.drop("delivered").limit(0), []
-        lines = spark.read.text(paths).select(file_name().alias("name"), "value")
+        lines = read_lines(spark, paths).select(file_name().alias("name"), "value")
         prints = lines.groupBy("name").agg(
             F.count("*").alias("lines"), F.sum(F.xxhash64("value").cast("decimal(38,0)")).cast("string").alias("digest")
         )

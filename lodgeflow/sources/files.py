@@ -8,9 +8,14 @@ relevance filter.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.sources import fs
+
 
 def _is_glob(path: str) -> bool:
     return any(ch in path for ch in "*?[")
@@ -20,6 +25,42 @@ def file_name() -> Column:
     return F.element_at(F.split(F.input_file_name(), "/"), -1)
 
 
+@contextmanager
+def _joint_listing(spark: SparkSession) -> Iterator[None]:
+    """Let every task that looks up listed files take many of them; Spark starts one for each of up to 10,000 files."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of a file, folder, glob or list of files, as column ``value``."""
+    with _joint_listing(spark):
+        return spark.read.text(paths)
+
+
+def file_stamps(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """(name, bytes, changed) of the files of ``folder`` that end with ``suffix``, ``changed`` in milliseconds.
+
+    Tasks collect them, except in folders that hold anything that Spark's readers pass over, such as empty files.
+    """
+    schema = "name string, bytes long, changed long"
+    if not fs.count_entries(spark, folder):
+        return spark.createDataFrame([], schema)
+    found = spark.read.format("binaryFile").load(folder).select(
+        F.element_at(F.split("path", "/"), -1).alias("name"),
+        F.col("length").alias("bytes"),
+        F.unix_millis("modificationTime").alias("changed"),
+    )
+    if found.count() != fs.count_entries(spark, folder):
+        found = spark.createDataFrame(fs.list_files(spark, folder), schema)
+    return found.where(F.endswith("name", F.lit(suffix)))
+
+
 def scan_gzip_logs(spark: SparkSession, folder_or_glob: str | list[str]) -> DataFrame:
     """Every line of every ``*.gz`` file of a log folder (or of the listed files)
     as (log_file, line_no, line).
@@ -27,15 +68,13 @@ def scan_gzip_logs(spark: SparkSession, folder_or_glob: str | list[str]) -> Data
     Each physical line is its own position: ``line_no`` is a unique row id, not
     the line's place in its file.
     """
-    reader = spark.read
     if isinstance(folder_or_glob, list) or _is_glob(folder_or_glob):
-        paths = folder_or_glob
+        lines = read_lines(spark, folder_or_glob)
     else:
         # Listing the folder once with a file-name filter is much cheaper than
         # expanding a glob into one path per file.
-        reader = reader.option("pathGlobFilter", "*.gz")
-        paths = folder_or_glob.rstrip("/")
-    return reader.text(paths).select(
+        lines = spark.read.option("pathGlobFilter", "*.gz").text(folder_or_glob.rstrip("/"))
+    return lines.select(
         file_name().alias("log_file"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
@@ -44,7 +83,7 @@ def scan_gzip_logs(spark: SparkSession, folder_or_glob: str | list[str]) -> Data
 
 def scan_booking_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line of a booking file (a path, glob or list of files) as (blob_file, line_no, line)."""
-    return spark.read.text(path).select(
+    return read_lines(spark, path).select(
         file_name().alias("blob_file"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),

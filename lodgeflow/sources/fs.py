@@ -29,6 +29,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of files and folders in a folder; 0 when it does not exist."""
+    fs, p = _fs_and_path(spark, folder)
+    return len(fs.listStatus(p)) if fs.exists(p) else 0
+
+
 def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
     """(name, bytes, time of the last change) of the files in a folder; empty when it does not exist."""
     fs, p = _fs_and_path(spark, folder)

@@ -8,6 +8,8 @@ from lodgeflow.plans import audits
 from lodgeflow.plans.incremental import BookingStatusStore, IncrementalLogTables, read_day_partitions, write_day_partitions
 from lodgeflow.plans.log_tables import compare_log_tables, read_log_tables, run_log_tables
 from lodgeflow.operators import bookings as B
+from lodgeflow.sources import fs
+from lodgeflow.sources.files import file_stamps
 from lodgeflow.sources.scratch import checkpoint_root
 
 from files import write_gzip_log, write_text
@@ -132,6 +134,29 @@ def test_compaction_keeps_contents_and_opens_few_files(spark):
     assert other.unused_folders()
 
 
+def test_runs_look_up_files_in_tasks(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="listing-")
+    for k in range(40):
+        write_gzip_log(f"{root}/logs", f"{k}.log.gz", LOG_LINES[k % 5 : k % 5 + 2])
+    write_text(f"{root}/blobs", "one.json", BLOB_LINES)
+    write_text(f"{root}/blobs", "other.txt", BLOB_LINES)
+    stamps = {tuple(row) for row in file_stamps(spark, f"{root}/blobs", ".json").collect()}
+    assert stamps == {stamp for stamp in fs.list_files(spark, f"{root}/blobs") if stamp[0] == "one.json"}
+    assert file_stamps(spark, f"{root}/none", ".json").count() == 0
+
+    def refuse(*args):
+        raise AssertionError("the driver looks up every file")
+
+    monkeypatch.setattr(fs, "list_files", refuse)
+    store = IncrementalLogTables(spark, f"{root}/store")
+    assert store.run(f"{root}/logs", f"{root}/blobs") == 1
+    assert store.run(f"{root}/logs", f"{root}/blobs") is None
+    monkeypatch.undo()
+    # An empty file is found as well.
+    write_text(f"{root}/blobs", "empty.json", [])
+    assert ("empty.json", 0) in {tuple(row)[:2] for row in file_stamps(spark, f"{root}/blobs", ".json").collect()}
+
+
 def test_day_partitions_rewrite_one_day(spark):
     root = tempfile.mkdtemp(prefix="days-")
     day1 = log_frame(spark, LOG_LINES, "fe-n1-20240105-10.log.gz")
