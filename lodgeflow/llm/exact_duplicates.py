@@ -8,7 +8,7 @@ again, until each document has a single name.  No step trusts a hash.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.common import store
@@ -100,18 +100,33 @@ def _name_documents(parts: DataFrame) -> DataFrame:
     return done
 
 
-def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each group of identical texts, the one with the largest doc_id, with all its columns."""
+def _short(sha: Column) -> Column:
+    """The first 60 bits of a hexadecimal digest as a number."""
+    return F.conv(F.substring(sha, 1, 15), 16, 10).cast("long")
+
+
+def duplicate_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, digest, stays) of the rows that duplicates make superfluous, digest being that of their text.
+
+    ``stays`` marks rows repeated with one doc_id and text, of which one remains.  The table is
+    stored and narrow: Spark knows its size and sends it to all tasks as long as possible, so that no texts move.
+    """
     groups = duplicate_groups(docs).where("group_size > 1")
     # Rows repeated with one doc_id and text share a key with the row of them that stays.
-    keys = groups.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
-    # Stored, so Spark knows the size and shuffles no texts for a join with few keys.
-    keys = store(keys.where("n > 1 or not stays"), "duplicate-rows")
+    keys = groups.groupBy("doc_id", _short(F.col("text_sha256")).alias("digest")).agg(
+        F.max("kept").alias("stays"), F.count("*").alias("n")
+    )
+    return store(keys.where("n > 1 or not stays").drop("n"), "duplicate-rows")
+
+
+def drop_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of identical texts, the one with the largest doc_id, with all its columns."""
+    keys = duplicate_rows(docs)
     rows = docs.select(
         F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"),
-        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("sha"),
+        _short(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("sha"),
     )
-    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("digest"))
     left = rows.join(keys, same, "left_anti")
     repeated = keys.where("stays")
     if not repeated.isEmpty():

@@ -53,6 +53,18 @@ def test_one_row_of_each_text_stays_with_its_columns(spark, copies):
     assert sorted(r.text or "" for r in left.collect()) == sorted({t or "" for _, t in copies})
 
 
+def test_texts_stay_in_their_tasks_when_some_thousand_duplicates_go(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64k")
+    try:
+        left = drop_duplicates(_docs(spark, [(k, f"text {k // 2}") for k in range(4000)]))
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in left.collect()) == list(range(1, 4000, 2))
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_duplicates_of_an_empty_table(spark):
     docs = _docs(spark, [])
     assert duplicate_groups(docs).count() == 0
