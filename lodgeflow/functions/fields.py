@@ -52,9 +52,9 @@ OFFICE_ID = Field("office_id", r'<OFFICEID VALUE="([A-Za-z0-9-]*)"', "noOfficeId
 ORGANIZATION = Field("organization", r'<ORGANIZATION VALUE="([A-Za-z0-9-]*)"', "noOrganizationFound")
 COUNTRY = Field("country", r'<COUNTRY VALUE="([A-Za-z0-9-]*)"', "noCountryFound")
 
-# SAP fields are read inside the first well-formed SAP tag; the tag itself is an
-# intermediate value whose miss is the empty string.
-SAP_TAG = Field("sap_tag", r'(<SAP\s[A-Za-z0-9\s"=_$#/-]*/>)', "")
+# SAP fields are read inside the first well-formed SAP tag.  Its pattern begins with plain
+# text, not with a group, so that the regex engine can skip to it.
+SAP_TAG = r'<SAP\s[A-Za-z0-9\s"=_$#/-]*/>'
 SAP_NAME = Field("sap_name", r'NAME="([A-Za-z0-9_$#/-]*)"', "noSAPNameFound")
 SAP_TYPE = Field("sap_type", r'TYPE="([A-Za-z0-9_$#/-]*)"', "noSAPTypeFound")
 SAP_PRODUCT = Field("sap_product", r'PRODUCT="([A-Za-z0-9_$#/-]*)"', "noSAPProductFound")
@@ -97,6 +97,7 @@ CALLER_FIELDS = (OFFICE_ID, ORGANIZATION, COUNTRY)
 SAP_FIELDS = (SAP_NAME, SAP_TYPE, SAP_PRODUCT)
 STAY_FIELDS = (CHECKIN_DATE, CHECKIN_DOW, CHECKOUT_DATE, CHECKOUT_DOW)
 PROPERTY_FIELDS = (CITY_CODE, PROPERTY_ID, CHAIN_CODE)
+BOOKING_FIELDS = (BOOKING_CHAIN, CONFIRMATION_NUMBER)
 ROOM_FIELDS = (BOOKING_CODE, ROOM_TYPE, ROOM_TYPE_CODE, RATE_CODE)
 
 

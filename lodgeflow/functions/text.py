@@ -29,6 +29,21 @@ def first_or(text: Column, pattern: str, miss: str) -> Column:
     return F.coalesce(first_group(text, pattern), F.lit(miss))
 
 
+def each_first_or(texts: Column, fields: dict[str, tuple[str, str]]) -> Column:
+    """For each element of ``texts`` a struct of named values, each as ``first_or`` gives it.
+
+    ``fields`` maps a name to its pattern and miss value.  Spark evaluates an expression inside a
+    lambda as often as it is written there, so the matches are looked up first and read afterwards.
+    """
+    hits = F.transform(texts, lambda text: F.struct(
+        *[F.regexp_extract(text, pattern, 0).alias(name) for name, (pattern, _) in fields.items()]
+    ))
+    return F.transform(hits, lambda hit: F.struct(*[
+        F.when(hit[name] == "", F.lit(miss)).otherwise(F.regexp_extract(hit[name], pattern, 1)).alias(name)
+        for name, (pattern, miss) in fields.items()
+    ]))
+
+
 def whole_or(text: Column, pattern: str, miss: str) -> Column:
     """The whole first match of ``pattern``, markup included, or ``miss``."""
     return F.coalesce(F.regexp_substr(text, F.lit(pattern)), F.lit(miss))
@@ -44,11 +59,11 @@ def fragments(text: Column, tag: str) -> Column:
 
     This is the split of a string that drops trailing empty pieces: ``a<t>b<t><t>``
     gives ``[a, b]`` and an empty text gives one empty piece.  Spark's ``split``
-    keeps trailing empty strings, so the trailing tags are cut first.  ``tag`` must
-    hold no regex metacharacters.
+    keeps trailing empty strings, so the trailing tags are cut first, from texts that
+    have any.  ``tag`` must hold no regex metacharacters.
     """
     trimmed = F.regexp_replace(text, F.lit("(?:" + tag + r")+\z"), F.lit(""))
-    return F.split(trimmed, tag)
+    return F.split(F.when(F.endswith(text, F.lit(tag)), trimmed).otherwise(text), tag)
 
 
 def drop_last_unless(pieces: Column, keep_marker: str) -> Column:

@@ -17,8 +17,8 @@ from lodgeflow.functions import fields as FS
 from lodgeflow.functions.correlation import correlation_columns, pfx_tag
 from lodgeflow.functions.text import (
     drop_last_unless,
+    each_first_or,
     first_group,
-    first_or,
     fragments,
     whole_or,
 )
@@ -87,12 +87,8 @@ def hotel_fragment_texts(line: Column) -> Column:
     return fragments(F.substring_index(line, "</HotelStays>", 1), "</HotelStay>")
 
 
-def _room_struct(fragment: Column) -> Column:
-    return F.struct(*[FS.field_column(fragment, f) for f in FS.ROOM_FIELDS])
-
-
-def _hotel_struct(fragment: Column) -> Column:
-    return F.struct(*[FS.field_column(fragment, f) for f in FS.PROPERTY_FIELDS])
+def _fragment_fields(texts: Column, fields: tuple[FS.Field, ...]) -> Column:
+    return each_first_or(texts, {f.name: (f.pattern, f.miss) for f in fields})
 
 
 def parse_log(log: DataFrame) -> DataFrame:
@@ -104,7 +100,8 @@ def parse_log(log: DataFrame) -> DataFrame:
     and ``hotels`` (arrays of fragment structs, null where the gate fails).
 
     Values used by several fields (the correlation tag, the SAP tag and the
-    fragment pieces) are computed once per line in a first projection.
+    fragment pieces) are computed once per line in a first projection.  Spark searches
+    the fields of booking replies in every line, so other lines have no text for them.
     """
     line = F.col("line")
     is_response = F.col("is_response")
@@ -115,7 +112,8 @@ def parse_log(log: DataFrame) -> DataFrame:
         "is_booking",
         "line",
         pfx_tag(line).alias("_pfx_tag"),
-        F.regexp_substr(line, F.lit(FS.SAP_TAG.pattern)).alias("_sap_tag"),
+        F.regexp_substr(line, F.lit(FS.SAP_TAG)).alias("_sap_tag"),
+        F.when(F.col("is_booking"), line).alias("_booking_text"),
         (is_response & room_gate(line)).alias("room_gate"),
         (is_response & hotel_gate(line)).alias("hotel_gate"),
     )
@@ -139,19 +137,13 @@ def parse_log(log: DataFrame) -> DataFrame:
         FS.field_column(line, FS.GUEST_COUNT),
         *[FS.field_column(line, f) for f in FS.STAY_FIELDS],
         *[FS.field_column(line, f) for f in FS.PROPERTY_FIELDS],
-        F.when(booking, first_or(line, FS.BOOKING_CHAIN.pattern, FS.BOOKING_CHAIN.miss)).alias(
-            "booking_chain"
-        ),
-        F.when(
-            booking,
-            first_or(line, FS.CONFIRMATION_NUMBER.pattern, FS.CONFIRMATION_NUMBER.miss),
-        ).alias("confirmation_number"),
+        *[F.when(booking, FS.field_column(F.col("_booking_text"), f)).alias(f.name) for f in FS.BOOKING_FIELDS],
         (F.col("is_request") & is_single_request(line)).alias("is_single"),
         "room_gate",
         "hotel_gate",
         (F.col("is_response") & visibly_cut(line)).alias("is_cut"),
-        F.transform(room_fragment_texts(F.col("_room_pieces")), _room_struct).alias("rooms"),
-        F.transform(F.col("_hotel_pieces"), _hotel_struct).alias("hotels"),
+        _fragment_fields(room_fragment_texts(F.col("_room_pieces")), FS.ROOM_FIELDS).alias("rooms"),
+        _fragment_fields(F.col("_hotel_pieces"), FS.PROPERTY_FIELDS).alias("hotels"),
     )
 
 

@@ -30,8 +30,12 @@ def is_booking_line(line: Column) -> Column:
 
 
 def is_relevant_line(line: Column) -> Column:
-    """A booking reply, or an RQ/RS line of the multi-single availability service."""
-    availability = (is_request_line(line) | is_response_line(line)) & (
+    """A booking reply, or an RQ/RS line of the multi-single availability service.
+
+    Responses hold most of the text, so their marker comes before that of requests, which
+    would be searched to the end of such a line.
+    """
+    availability = (is_response_line(line) | is_request_line(line)) & (
         line.contains(FS.SERVICE_ID_MARKER) & line.contains(FS.ECHO_TOKEN_MARKER)
     )
     return is_booking_line(line) | availability

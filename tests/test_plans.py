@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from lodgeflow.functions.fields import PROPERTY_FIELDS, ROOM_FIELDS
+from lodgeflow.operators.parse import parse_log
 from lodgeflow.plans import audits, availability, bookings, reports, steps
 
 JOBS = [
@@ -52,3 +54,10 @@ def test_copies_of_lines_are_dropped_by_hashing(spark, data_dir, job):
 ], ids=lambda j: j.__name__)
 def test_line_filters_leave_text_in_its_task(spark, data_dir, job):
     assert "Exchange hashpartitioning" not in plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_each_field_of_a_fragment_is_searched_once(spark):
+    log = spark.createDataFrame([], "log_file string, line_no bigint, line string")
+    plan = parse_log(log).select("rooms", "hotels")._jdf.queryExecution().optimizedPlan().toString()
+    for field in (*ROOM_FIELDS, *PROPERTY_FIELDS):
+        assert plan.count(f"{field.pattern}, 0)") == 1, field.name

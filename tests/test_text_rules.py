@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.correlation import correlation_columns
-from lodgeflow.functions.text import drop_last_unless, first_or, fragments
+from lodgeflow.functions.text import drop_last_unless, each_first_or, first_or, fragments
 from lodgeflow.operators.parse import message_meta
 
 from golden import log_frame
@@ -48,6 +48,14 @@ def test_first_or_keeps_empty_capture_and_skips_bad_values(spark):
     assert got == ["", "miss", "ok"]
 
 
+def test_each_first_or_reads_every_text_as_first_or_does(spark):
+    texts = ['a="x" b="1"', 'a="" a="y"', 'b="?" b="2"', ""]
+    fields = {"a": (r'a="([a-z]*)"', "no a"), "b": (r'b="([0-9])"', "no b")}
+    df = spark.createDataFrame([(texts,), (None,)], "v array<string>").coalesce(1)
+    got = [r.x for r in df.select(each_first_or(F.col("v"), fields).alias("x")).collect()]
+    assert got == [[("x", "1"), ("", "no b"), ("no a", "2"), ("no a", "no b")], None]
+
+
 @pytest.mark.parametrize(
     "line, expected",
     [
